@@ -251,3 +251,38 @@ def cw_raw_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def relative_difference_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.relative_difference_percentiles(Feeds(spark, folder).models.datasets_comparison)
+
+
+# Jobs that write tables: loads and the model build.
+
+def _warehouse(spark: SparkSession, name: str):
+    from feedrecon.session import shared_dir
+    from feedrecon.sinks.warehouse import Warehouse
+    return Warehouse(spark, shared_dir(spark, name))
+
+
+def fao_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every uploaded file into a fresh ``fao_data`` table and return it."""
+    from feedrecon.plans.ingest import ingest_fao_backlog
+    return ingest_fao_backlog(_warehouse(spark, "fao_ingest"), Tables(spark, folder).fao_uploads)
+
+
+def cw_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every request's records into a fresh ``cw_data`` table and return it."""
+    from feedrecon.plans.ingest import ingest_cw_backlog
+    t = Tables(spark, folder)
+    return ingest_cw_backlog(_warehouse(spark, "cw_ingest"), t.cw_records, t.cw_requests)
+
+
+def model_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both feeds, then build the seven comparison tables in dependency
+    order; returns one row per table with its row count."""
+    from feedrecon.plans.build import build_all
+    from feedrecon.plans.ingest import ingest_cw_backlog, ingest_fao_backlog
+    t = Tables(spark, folder)
+    wh = _warehouse(spark, "model_build")
+    fao_data = ingest_fao_backlog(wh, t.fao_uploads)
+    cw_data = ingest_cw_backlog(wh, t.cw_records, t.cw_requests)
+    inputs = Inputs(fao_data, cw_data, t.countries, t.fao_items, t.cw_sectors,
+                    t.fao_categories, t.ipcc_categories)
+    return build_all(wh, inputs)
