@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from feedrecon.functions.scalars import round_half_away, safe_divide, to_megatonnes
 from feedrecon.operators.windows import add_trends, dense_rank_desc, running_total
@@ -80,6 +81,10 @@ COMPARISON_COLUMNS = ["country_code", "year", "cw_value", "fao_value", "values_d
                       "relative_difference", "running_total_difference", "ma5_values_difference",
                       "cw_yoy_difference", "fao_yoy_difference"]
 
+DATASETS_COMPARISON_SCHEMA = StructType(
+    [StructField("country_code", StringType()), StructField("year", LongType())]
+    + [StructField(c, DoubleType()) for c in COMPARISON_COLUMNS[2:]])
+
 
 def datasets_comparison(aggregated: DataFrame) -> DataFrame:
     """Per country and year: difference (CW minus FAO), relative difference,
