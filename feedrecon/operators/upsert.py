@@ -40,7 +40,7 @@ def first_and_latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence
 def merge_overwrite(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Matched keys take every batch column (NULLs included); new keys are
     inserted; nothing is deleted."""
-    kept = target.join(batch.select(*keys), list(keys), "left_anti")
+    kept = target.join(batch.select(*keys), list(keys), "left_anti").select(*target.columns)
     return kept.unionByName(batch.select(*target.columns))
 
 
@@ -54,5 +54,5 @@ def merge_keep(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                .withColumns({c: F.when(F.col("_matched"), F.col(f"_old_{c}")).otherwise(F.col(c))
                              for c in keep})
                .select(*target.columns))
-    kept = target.join(batch.select(*keys), list(keys), "left_anti")
+    kept = target.join(batch.select(*keys), list(keys), "left_anti").select(*target.columns)
     return kept.unionByName(updated)

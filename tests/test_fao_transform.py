@@ -114,8 +114,8 @@ def test_line_order_does_not_matter(spark, seed):
     import random
     lines = list(G1)
     random.Random(seed).shuffle(lines)
-    a = sorted(map(tuple, fao.file_transform(upload_lines(spark, G1)).collect()))
-    b = sorted(map(tuple, fao.file_transform(upload_lines(spark, lines).repartition(3)).collect()))
+    a = sorted(map(tuple, fao.file_transform(upload_lines(spark, G1)).collect()), key=repr)
+    b = sorted(map(tuple, fao.file_transform(upload_lines(spark, lines).repartition(3)).collect()), key=repr)
     assert a == b
 
 
