@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedrecon.operators.filters import feed_filter
-from feedrecon.operators.reshape import collapse_repeats
 from feedrecon.operators.upsert import latest_per_key
 from feedrecon.plans import codes as C
 
@@ -51,9 +50,9 @@ def kept_lines(uploads: DataFrame) -> DataFrame:
 
 @dataclass
 class PreparedFiles:
-    """Distinct kept lines, one per line key, and a verdict per file."""
+    """Distinct kept lines and a verdict per file."""
 
-    lines: DataFrame      # LINE_KEY + LINE_PAYLOAD + conflict
+    lines: DataFrame      # LINE_KEY + LINE_PAYLOAD, exact repeats removed
     verdicts: DataFrame   # file_name, uploaded_at, missing, conflict, status, reason
 
     def accepted(self) -> DataFrame:
@@ -62,18 +61,24 @@ class PreparedFiles:
 
 
 def prepare_files(uploads: DataFrame) -> PreparedFiles:
-    """Collapse exact repeats, flag conflicting keys and judge every file.
-
-    One aggregation keyed by the line key both removes exact repeats and
-    detects two different lines for a key; the per-file verdict is a second,
-    map-side combined aggregation over the (much smaller) collapsed lines.
+    """Remove exact repeats, find keys with two different lines and judge every file.
+
+    Exact repeats go with one hash aggregation over whole lines, which
+    combines copies before the shuffle, so a line copied many times costs no
+    more than one. A key with two different lines is then a key counted
+    twice among the distinct lines: a second, narrow aggregation over the key
+    columns only. Both verdict inputs shrink to one row per file before they
+    meet, so no step holds a whole file in one task.
     """
-    lines = collapse_repeats(kept_lines(uploads), LINE_KEY, LINE_PAYLOAD)
+    lines = kept_lines(uploads).select(*LINE_KEY, *LINE_PAYLOAD).dropDuplicates()
+    conflicts = (lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+                 .select(*FILE_KEY).distinct().withColumn("conflict", F.lit(True)))
     missing = F.lit(False)
     for c in REQUIRED:
         missing = missing | F.col(c).isNull()
-    verdicts = (lines.groupBy(*FILE_KEY)
-                .agg(F.max(missing).alias("missing"), F.max("conflict").alias("conflict"))
+    verdicts = (lines.groupBy(*FILE_KEY).agg(F.max(missing).alias("missing"))
+                .join(conflicts, FILE_KEY, "left")
+                .withColumn("conflict", F.coalesce("conflict", F.lit(False)))
                 .withColumns({
                     "status": F.when(F.col("missing") | F.col("conflict"), F.lit(C.STATUS_REJECTED))
                     .otherwise(F.lit(C.STATUS_LOADED)),
@@ -175,11 +180,10 @@ def upload_report(uploads: DataFrame) -> DataFrame:
     the number of rows staged."""
     unit_ok = F.col("unit").eqNullSafe(F.lit(C.EXPECTED_FAO_UNIT))
     read = uploads.groupBy(*FILE_KEY).agg(F.count(F.lit(1)).cast("long").alias("lines"))
-    distinct = kept_lines(uploads).dropDuplicates()
-    kept = (distinct.groupBy(*FILE_KEY)
+    prepared = prepare_files(uploads)
+    kept = (prepared.lines.groupBy(*FILE_KEY)
             .agg(F.count(F.lit(1)).cast("long").alias("kept_lines"),
                  F.count_if(~unit_ok).cast("long").alias("non_kt_lines")))
-    prepared = prepare_files(uploads)
     staged = (staged_rows(prepared).groupBy("file_name")
               .agg(F.count(F.lit(1)).cast("long").alias("staged_rows")))
     return (read.join(kept, FILE_KEY, "left")
