@@ -5,6 +5,9 @@ from feedrecon.functions.scalars import (
     difference,
     effective_year,
     eq_text,
+    exact,
+    exact_difference,
+    exact_sum,
     round_half_away,
     safe_divide,
     status_flag,
@@ -16,6 +19,9 @@ __all__ = [
     "difference",
     "effective_year",
     "eq_text",
+    "exact",
+    "exact_difference",
+    "exact_sum",
     "round_half_away",
     "safe_divide",
     "status_flag",

@@ -16,6 +16,11 @@ KT_PER_MT = 1000.0
 DEFAULT_TOLERANCE = 0.02
 DEFAULT_SCALE = 2
 
+# Amounts carry at most a few decimals, so they are summed and subtracted as
+# decimals: exact, hence independent of the order in which a distributed
+# aggregation meets the rows, and rounded once when turned back into doubles.
+EXACT = "decimal(38,10)"
+
 STATUS_OK = "OK"
 STATUS_NOT_OK = "NOT OK"
 
@@ -24,6 +29,26 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def exact(x) -> Column:
+    """A double amount as an exact decimal (its shortest decimal form)."""
+    return _col(x).cast(EXACT)
+
+
+def exact_sum(x) -> Column:
+    """Sum of non-null amounts, computed exactly, as a double (NULL when none)."""
+    return F.sum(exact(x)).cast("double")
+
+
+def exact_avg(x) -> Column:
+    """Mean of non-null amounts, computed exactly, as a double (NULL when none)."""
+    return F.avg(exact(x)).cast("double")
+
+
+def exact_difference(a, b) -> Column:
+    """``a - b`` computed exactly, as a double."""
+    return (exact(a) - exact(b)).cast("double")
+
+
 def difference(a, b) -> Column:
     """Signed ``a - b``; NULL when either side is NULL."""
     return _col(a) - _col(b)
@@ -50,7 +75,7 @@ def status_flag(gap, tolerance: float = DEFAULT_TOLERANCE, scale: int = DEFAULT_
 
     A NULL gap (a missing total or missing parts) is 'NOT OK'.
     """
-    rounded = F.abs(F.round(_col(gap), scale))
+    rounded = F.abs(F.round(exact(gap), scale))
     return F.when(rounded <= F.lit(tolerance), F.lit(STATUS_OK)).otherwise(F.lit(STATUS_NOT_OK))
 
 

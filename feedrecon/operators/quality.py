@@ -12,14 +12,16 @@ from feedrecon.functions.scalars import (
     DEFAULT_TOLERANCE,
     STATUS_NOT_OK,
     STATUS_OK,
+    exact,
+    exact_sum,
     status_flag,
 )
 
 
 def sum_parts(parts: DataFrame, keys: Sequence[str], value: str = "value",
               name: str = "summarized_value") -> DataFrame:
-    """Parts summed per key, NULLs skipped (all NULL gives NULL)."""
-    return parts.groupBy(*keys).agg(F.sum(value).alias(name))
+    """Parts summed exactly per key, NULLs skipped (all NULL gives NULL)."""
+    return parts.groupBy(*keys).agg(exact_sum(value).alias(name))
 
 
 def check_rollup(totals: DataFrame, sums: DataFrame, keys: Sequence[str], how: str = "inner",
@@ -36,10 +38,10 @@ def check_rollup(totals: DataFrame, sums: DataFrame, keys: Sequence[str], how: s
     ``scale`` places.
     """
     joined = totals.join(sums, list(keys), how)
-    gap = F.col(total_col) - F.col(sum_col)
+    gap = exact(total_col) - exact(sum_col)
     if absolute:
         gap = F.abs(gap)
-    return (joined.withColumn(diff_col, F.round(gap, scale))
+    return (joined.withColumn(diff_col, F.round(gap, scale).cast("double"))
             .withColumn("status", status_flag(diff_col, tolerance, scale)))
 
 

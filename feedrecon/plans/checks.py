@@ -247,3 +247,122 @@ def comparison_schema_tests(models: Models, countries: DataFrame) -> DataFrame:
     ]
     return reduce(DataFrame.unionByName,
                   [count_rows(df, model=m, column_name=c, test=t) for m, c, t, df in tests])
+
+
+# Reference SQL (DuckDB dialect), reading the views fao_data and cw_data
+# beside the lookups (see models.over_raw_tables).
+CW_IPCC_TEST_1_SQL = """
+WITH r AS (SELECT c.*, s.ipcc_category_code, s.ipcc_category_level
+           FROM cw_data c JOIN cw_sectors s ON c.sector = s.sector),
+parts AS (SELECT iso_code3, year, ipcc_category_code, CAST(sum(CAST(value AS DECIMAL(38,10))) AS DOUBLE) AS summarized_value
+          FROM r WHERE ipcc_category_level = 2 GROUP BY ALL)
+SELECT t.iso_code3 AS country_code, t.year, t.ipcc_category_code, t.value AS total_value,
+       p.summarized_value, CAST(round(CAST(t.value AS DECIMAL(38,10)) - CAST(p.summarized_value AS DECIMAL(38,10)), 2) AS DOUBLE) + 0.0 AS values_difference,
+       CASE WHEN abs(CAST(round(CAST(t.value AS DECIMAL(38,10)) - CAST(p.summarized_value AS DECIMAL(38,10)), 2) AS DOUBLE)) <= 0.02 THEN 'OK' ELSE 'NOT OK' END AS status
+FROM r t JOIN parts p USING (iso_code3, year, ipcc_category_code)
+WHERE t.ipcc_category_level = 1
+"""
+
+CW_IPCC_TEST_2_SQL = """
+WITH sums AS (SELECT c.iso_code3, c.year, CAST(sum(CAST(c.value AS DECIMAL(38,10))) AS DOUBLE) AS summarized_value
+              FROM cw_data c JOIN cw_sectors s ON c.sector = s.sector
+              WHERE s.ipcc_category_level = 1 GROUP BY ALL)
+SELECT t.iso_code3 AS country_code, t.year, t.value AS total_value, s.summarized_value,
+       CAST(round(abs(CAST(t.value AS DECIMAL(38,10)) - CAST(s.summarized_value AS DECIMAL(38,10))), 2) AS DOUBLE) + 0.0 AS absolute_difference,
+       CASE WHEN CAST(round(abs(CAST(t.value AS DECIMAL(38,10)) - CAST(s.summarized_value AS DECIMAL(38,10))), 2) AS DOUBLE) <= 0.02 THEN 'OK' ELSE 'NOT OK' END AS status
+FROM cw_data t JOIN sums s USING (iso_code3, year)
+WHERE t.sector = 'Total including LUCF'
+"""
+
+
+def fao_ipcc_rollup_sql(codes: str | None, with_area: bool) -> str:
+    """Reference SQL of the IPCC roll-up for a SQL list of codes (all when None)."""
+    code_filter = f"AND i.ipcc_category_code IN ({codes})" if codes else ""
+    area = "t.area_code, " if with_area else ""
+    return f"""
+WITH r AS (SELECT f.*, i.ipcc_category_code, i.ipcc_category_level
+           FROM fao_data f JOIN fao_items i ON f.item_code = i.item_code WHERE true {code_filter}),
+parts AS (SELECT area_code, year, ipcc_category_code, CAST(sum(CAST(value AS DECIMAL(38,10))) AS DOUBLE) AS level_2_items_sum
+          FROM r WHERE ipcc_category_level = 2 GROUP BY ALL)
+SELECT {area}k.iso_alpha3_code AS country_code, t.year, t.ipcc_category_code, t.value AS total_value,
+       p.level_2_items_sum, CAST(round(CAST(t.value AS DECIMAL(38,10)) - CAST(p.level_2_items_sum AS DECIMAL(38,10)), 2) AS DOUBLE) + 0.0 AS values_difference,
+       CASE WHEN abs(CAST(round(CAST(t.value AS DECIMAL(38,10)) - CAST(p.level_2_items_sum AS DECIMAL(38,10)), 2) AS DOUBLE)) <= 0.02 THEN 'OK' ELSE 'NOT OK' END AS status
+FROM r t LEFT JOIN parts p USING (area_code, year, ipcc_category_code)
+LEFT JOIN countries k ON k.m49_code = t.area_code
+WHERE t.ipcc_category_level = 1
+  AND t.ipcc_category_code IN (SELECT ipcc_category_code FROM ipcc_categories)
+"""
+
+
+FAO_IPCC_TEST_1_SQL = fao_ipcc_rollup_sql("'A', 'L'", False)
+FAO_IPCC_TEST_1_2_SQL = fao_ipcc_rollup_sql("'A'", False)
+FAO_IPCC_ROLLUP_ALL_CATEGORIES_SQL = fao_ipcc_rollup_sql(None, True)
+
+FAO_IPCC_TEST_2_SQL = """
+WITH mapped AS (SELECT f.*, k.iso_alpha3_code FROM fao_data f JOIN countries k ON k.m49_code = f.area_code),
+parts AS (
+    SELECT m.iso_alpha3_code, m.year, m.value FROM mapped m JOIN fao_items i USING (item_code)
+    WHERE i.ipcc_category_level = 1
+    UNION ALL
+    SELECT iso_alpha3_code, year, value FROM mapped WHERE item_code = 6819
+), sums AS (SELECT iso_alpha3_code, year, CAST(sum(CAST(value AS DECIMAL(38,10))) AS DOUBLE) AS summarized_value FROM parts GROUP BY ALL)
+SELECT t.iso_alpha3_code AS country_code, t.year, t.value AS total_value, s.summarized_value,
+       CAST(round(CAST(t.value AS DECIMAL(38,10)) - CAST(s.summarized_value AS DECIMAL(38,10)), 2) AS DOUBLE) + 0.0 AS values_difference,
+       CASE WHEN abs(CAST(round(CAST(t.value AS DECIMAL(38,10)) - CAST(s.summarized_value AS DECIMAL(38,10)), 2) AS DOUBLE)) <= 0.02 THEN 'OK' ELSE 'NOT OK' END AS status
+FROM mapped t JOIN sums s ON s.iso_alpha3_code = t.iso_alpha3_code AND s.year = t.year
+WHERE t.item_code = 6825
+"""
+
+FAO_FAO_TEST_1_SQL = """
+WITH r AS (SELECT f.*, i.fao_category_code, i.fao_category_level
+           FROM fao_data f JOIN fao_items i USING (item_code)
+           JOIN fao_categories c USING (fao_category_code) WHERE c.top_level_category_code = 'A'),
+parts AS (SELECT area_code, year, fao_category_code, CAST(sum(CAST(value AS DECIMAL(38,10))) AS DOUBLE) AS summarized_value
+          FROM r WHERE fao_category_level = 2 GROUP BY ALL)
+SELECT k.iso_alpha3_code AS country_code, t.year, t.fao_category_code, t.value AS total_value,
+       p.summarized_value, CAST(round(CAST(t.value AS DECIMAL(38,10)) - CAST(p.summarized_value AS DECIMAL(38,10)), 2) AS DOUBLE) + 0.0 AS values_difference,
+       CASE WHEN abs(CAST(round(CAST(t.value AS DECIMAL(38,10)) - CAST(p.summarized_value AS DECIMAL(38,10)), 2) AS DOUBLE)) <= 0.02 THEN 'OK' ELSE 'NOT OK' END AS status
+FROM r t JOIN parts p USING (area_code, year, fao_category_code)
+JOIN countries k ON k.m49_code = t.area_code
+WHERE t.fao_category_level = 1
+"""
+
+FAO_FAO_TEST_2_SQL = """
+WITH sums AS (SELECT f.area_code, f.year, CAST(sum(CAST(f.value AS DECIMAL(38,10))) AS DOUBLE) AS summarized_value
+              FROM fao_data f JOIN fao_items i USING (item_code)
+              JOIN fao_categories c USING (fao_category_code)
+              WHERE c.top_level_category_code = 'A' AND i.fao_category_level = 1 GROUP BY ALL)
+SELECT k.iso_alpha3_code AS country_code, t.year, t.value AS total_value, s.summarized_value,
+       CAST(round(CAST(t.value AS DECIMAL(38,10)) - CAST(s.summarized_value AS DECIMAL(38,10)), 2) AS DOUBLE) + 0.0 AS values_difference,
+       CASE WHEN abs(CAST(round(CAST(t.value AS DECIMAL(38,10)) - CAST(s.summarized_value AS DECIMAL(38,10)), 2) AS DOUBLE)) <= 0.02 THEN 'OK' ELSE 'NOT OK' END AS status
+FROM fao_data t JOIN sums s USING (area_code, year) JOIN countries k ON k.m49_code = t.area_code
+WHERE t.item_code = 6518
+"""
+
+CW_SOURCE_UNIT_TEST_SQL = """
+SELECT CASE WHEN count(DISTINCT unit) > 1 THEN 'NOT OK' ELSE 'OK' END AS status FROM cw_data
+"""
+
+FAO_SOURCE_UNIT_TEST_SQL = """
+SELECT CASE WHEN count(DISTINCT unit) > 1 THEN 'NOT OK' ELSE 'OK' END AS status FROM fao_data
+"""
+
+DATA_QUALITY_MASTER_SQL = f"""
+SELECT 'Result of fao_ipcc_test_1_2 model' AS test_name,
+       CAST(count(*) FILTER (WHERE status = 'NOT OK') AS BIGINT) AS not_ok_statuses
+FROM ({FAO_IPCC_TEST_1_2_SQL}) q
+UNION ALL SELECT 'Result of fao_ipcc_test_2 model', CAST(count(*) FILTER (WHERE status = 'NOT OK') AS BIGINT)
+FROM ({FAO_IPCC_TEST_2_SQL}) q
+UNION ALL SELECT 'Result of fao_fao_test_1 model', CAST(count(*) FILTER (WHERE status = 'NOT OK') AS BIGINT)
+FROM ({FAO_FAO_TEST_1_SQL}) q
+UNION ALL SELECT 'Result of fao_fao_test_2 model', CAST(count(*) FILTER (WHERE status = 'NOT OK') AS BIGINT)
+FROM ({FAO_FAO_TEST_2_SQL}) q
+UNION ALL SELECT 'Result of cw_ipcc_test_1 model', CAST(count(*) FILTER (WHERE status = 'NOT OK') AS BIGINT)
+FROM ({CW_IPCC_TEST_1_SQL}) q
+UNION ALL SELECT 'Result of cw_ipcc_test_2 model', CAST(count(*) FILTER (WHERE status = 'NOT OK') AS BIGINT)
+FROM ({CW_IPCC_TEST_2_SQL}) q
+UNION ALL SELECT 'Result of fao_source_unit_test model (1 = very bad)',
+       CAST(count(*) FILTER (WHERE status = 'NOT OK') AS BIGINT) FROM ({FAO_SOURCE_UNIT_TEST_SQL}) q
+UNION ALL SELECT 'Result of cw_source_unit_test model (1 = very bad)',
+       CAST(count(*) FILTER (WHERE status = 'NOT OK') AS BIGINT) FROM ({CW_SOURCE_UNIT_TEST_SQL}) q
+"""

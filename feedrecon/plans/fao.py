@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedrecon.functions.scalars import exact
 from feedrecon.operators.filters import feed_filter
 from feedrecon.operators.upsert import latest_per_key
 from feedrecon.plans import codes as C
@@ -96,7 +97,8 @@ def derive_hierarchy(lines: DataFrame) -> DataFrame:
     or NULL total gives a NULL residual; residuals are driven by their
     children, so no child means no residual row.
     """
-    item, element, value = F.col("item_code"), F.col("element_code"), F.col("value")
+    item, element = F.col("item_code"), F.col("element_code")
+    value = exact("value")  # exact decimal sums: the same result in any row order
     co2 = element == C.CO2EQ_ELEMENT
     gas = (item == C.FOOD_RETAIL_ITEM) & element.isin(*C.FOOD_RETAIL_GAS_ELEMENTS)
     fgas = (item == C.FOOD_RETAIL_ITEM) & (element == C.FOOD_RETAIL_FGAS_ELEMENT)
@@ -109,7 +111,7 @@ def derive_hierarchy(lines: DataFrame) -> DataFrame:
         # At most one line per key after collapsing, so the sum is that line's value.
         return F.sum(F.when(co2 & (item == code), value))
 
-    child = F.struct(value.alias("value"), F.col("flag").alias("flag"))
+    child = F.struct(F.col("value").alias("value"), F.col("flag").alias("flag"))
     stats = (lines.where(read_by_rules)
              .groupBy("file_name", "uploaded_at", "area_code_m49", "year")
              .agg(F.count_if(gas).alias("gas_n"), F.sum(F.when(gas, value)).alias("gas_sum"),
@@ -122,9 +124,10 @@ def derive_hierarchy(lines: DataFrame) -> DataFrame:
                   F.max(F.when(waste_child, child)).alias("waste")))
 
     has_gas = F.col("gas_n") > 0
-    gas_value = F.coalesce(F.col("gas_sum"), F.lit(0.0))
-    children_sum = (F.coalesce(F.col("energy_sum"), F.lit(0.0))
-                    + F.when(has_gas, gas_value).otherwise(F.lit(0.0)))
+    zero = F.lit(0).cast("decimal(38,10)")
+    gas_value = F.coalesce(F.col("gas_sum"), zero)
+    children_sum = (F.coalesce(F.col("energy_sum"), zero)
+                    + F.when(has_gas, gas_value).otherwise(zero))
     null_flag = F.lit(None).cast("string")
 
     def row(present, code, val, flag):
@@ -137,9 +140,9 @@ def derive_hierarchy(lines: DataFrame) -> DataFrame:
             F.col("energy_total") - children_sum, null_flag),
         row(F.col("fgas").isNotNull(), C.FOOD_RETAIL_FGAS_ITEM, F.col("fgas.value"), F.col("fgas.flag")),
         row(F.col("fgas").isNotNull(), C.INDUSTRY_RESIDUAL_ITEM,
-            F.col("industry_total") - F.col("fgas.value"), F.col("fgas.flag")),
+            F.col("industry_total") - exact("fgas.value"), F.col("fgas.flag")),
         row(F.col("waste").isNotNull(), C.WASTE_RESIDUAL_ITEM,
-            F.col("waste_total") - F.col("waste.value"), F.col("waste.flag")),
+            F.col("waste_total") - exact("waste.value"), F.col("waste.flag")),
     )
     return (stats.select("file_name", "uploaded_at", "area_code_m49", "year", F.inline(derived))
             .where("present").drop("present"))
@@ -212,38 +215,40 @@ WITH kept AS (
 ), grp AS (
     SELECT file_name, uploaded_at, area_code_m49, year,
         count(*) FILTER (WHERE item_code = 6508 AND element_code IN (7273, 724413, 724313)) AS gas_n,
-        coalesce(sum(value) FILTER (WHERE item_code = 6508
+        coalesce(sum(CAST(value AS DECIMAL(38,10))) FILTER (WHERE item_code = 6508
                                     AND element_code IN (7273, 724413, 724313)), 0) AS gas_sum,
         count(*) FILTER (WHERE element_code = 723113
                          AND item_code IN (6994, 6504, 6997, 6999, 6510, 6507, 6506, 6505, 6815)) AS en_n,
-        coalesce(sum(value) FILTER (WHERE element_code = 723113
+        coalesce(sum(CAST(value AS DECIMAL(38,10))) FILTER (WHERE element_code = 723113
                  AND item_code IN (6994, 6504, 6997, 6999, 6510, 6507, 6506, 6505, 6815)), 0) AS en_sum,
-        max(value) FILTER (WHERE element_code = 723113 AND item_code = 6821) AS p_energy,
-        max(value) FILTER (WHERE element_code = 723113 AND item_code = 6817) AS p_industry,
-        max(value) FILTER (WHERE element_code = 723113 AND item_code = 6818) AS p_waste
+        max(CAST(value AS DECIMAL(38,10))) FILTER (WHERE element_code = 723113 AND item_code = 6821) AS p_energy,
+        max(CAST(value AS DECIMAL(38,10))) FILTER (WHERE element_code = 723113 AND item_code = 6817) AS p_industry,
+        max(CAST(value AS DECIMAL(38,10))) FILTER (WHERE element_code = 723113 AND item_code = 6818) AS p_waste
     FROM acc GROUP BY file_name, uploaded_at, area_code_m49, year
 ), rows AS (
     SELECT file_name, uploaded_at, area_code_m49, item_code, year, unit, value, flag, note
     FROM acc WHERE element_code = 723113
     UNION ALL
-    SELECT file_name, uploaded_at, area_code_m49, 4000001, year, 'kt', gas_sum, NULL, 'Calculated entry'
+    SELECT file_name, uploaded_at, area_code_m49, 4000001, year, 'kt', CAST(gas_sum AS DOUBLE), NULL,
+           'Calculated entry'
     FROM grp WHERE gas_n > 0
     UNION ALL
     SELECT file_name, uploaded_at, area_code_m49, 5000001, year, 'kt',
-           p_energy - (en_sum + CASE WHEN gas_n > 0 THEN gas_sum ELSE 0 END), NULL, 'Calculated entry'
+           CAST(p_energy - (en_sum + CASE WHEN gas_n > 0 THEN gas_sum ELSE 0 END) AS DOUBLE), NULL,
+           'Calculated entry'
     FROM grp WHERE gas_n > 0 OR en_n > 0
     UNION ALL
     SELECT a.file_name, a.uploaded_at, a.area_code_m49, 4000002, a.year, 'kt', a.value, a.flag,
            'Calculated entry'
     FROM acc a WHERE a.item_code = 6508 AND a.element_code = 717815
     UNION ALL
-    SELECT a.file_name, a.uploaded_at, a.area_code_m49, 5000002, a.year, 'kt', g.p_industry - a.value,
-           a.flag, 'Calculated entry'
+    SELECT a.file_name, a.uploaded_at, a.area_code_m49, 5000002, a.year, 'kt',
+           CAST(g.p_industry - CAST(a.value AS DECIMAL(38,10)) AS DOUBLE), a.flag, 'Calculated entry'
     FROM acc a JOIN grp g USING (file_name, area_code_m49, year)
     WHERE a.item_code = 6508 AND a.element_code = 717815
     UNION ALL
-    SELECT a.file_name, a.uploaded_at, a.area_code_m49, 5000003, a.year, 'kt', g.p_waste - a.value,
-           a.flag, 'Calculated entry'
+    SELECT a.file_name, a.uploaded_at, a.area_code_m49, 5000003, a.year, 'kt',
+           CAST(g.p_waste - CAST(a.value AS DECIMAL(38,10)) AS DOUBLE), a.flag, 'Calculated entry'
     FROM acc a JOIN grp g USING (file_name, area_code_m49, year)
     WHERE a.item_code = 6991 AND a.element_code = 723113
 )

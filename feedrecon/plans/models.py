@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from feedrecon.functions.scalars import round_half_away, safe_divide, to_megatonnes
+from feedrecon.functions.scalars import exact_avg, exact_sum, round_half_away, safe_divide, to_megatonnes
 from feedrecon.operators.windows import add_trends, dense_rank_desc, running_total
 
 
@@ -65,9 +65,9 @@ def stg_datasets_comparison_granular(cw_level1: DataFrame, fao_level1: DataFrame
 
 
 def stg_datasets_comparison_aggregated(granular: DataFrame) -> DataFrame:
-    """Matched values summed per country and year (all NULL gives NULL)."""
+    """Matched values summed exactly per country and year (all NULL gives NULL)."""
     return granular.groupBy("country_code", "year").agg(
-        F.sum("cw_value").alias("cw_value"), F.sum("fao_value").alias("fao_value"))
+        exact_sum("cw_value").alias("cw_value"), exact_sum("fao_value").alias("fao_value"))
 
 
 def _differences(df: DataFrame) -> DataFrame:
@@ -108,9 +108,9 @@ def datasets_comparison_overview(comparison: DataFrame) -> DataFrame:
     yearly relative differences, and a dense rank of that mean (highest first,
     NULLs last). The rank is a window over one row per country."""
     per_country = comparison.groupBy("country_code").agg(
-        F.sum("values_difference").alias("total_difference"),
-        F.avg("values_difference").alias("avg_difference"),
-        F.avg("relative_difference").alias("avg_relative_difference"))
+        exact_sum("values_difference").alias("total_difference"),
+        exact_avg("values_difference").alias("avg_difference"),
+        exact_avg("relative_difference").alias("avg_relative_difference"))
     return per_country.withColumn("rank_by_relative_difference",
                                   dense_rank_desc("avg_relative_difference"))
 
@@ -164,7 +164,8 @@ JOIN ({STG_FAO_IPCC_LEVEL_1_SQL}) fao
 """
 
 STG_DATASETS_COMPARISON_AGGREGATED_SQL = f"""
-SELECT country_code, year, sum(cw_value) AS cw_value, sum(fao_value) AS fao_value
+SELECT country_code, year, CAST(sum(CAST(cw_value AS DECIMAL(38,10))) AS DOUBLE) AS cw_value,
+       CAST(sum(CAST(fao_value AS DECIMAL(38,10))) AS DOUBLE) AS fao_value
 FROM ({STG_DATASETS_COMPARISON_GRANULAR_SQL}) g
 GROUP BY country_code, year
 """
@@ -209,4 +210,8 @@ def over_raw_tables(sql: str) -> str:
     reads the raw feeds instead, deriving both fact tables first."""
     from feedrecon.plans.cw import CW_DATA_SQL
     from feedrecon.plans.fao import FAO_DATA_SQL
-    return f"WITH fao_data AS ({FAO_DATA_SQL}), cw_data AS ({CW_DATA_SQL})\n{sql}"
+    head = f"WITH fao_data AS ({FAO_DATA_SQL}), cw_data AS ({CW_DATA_SQL})"
+    body = sql.lstrip()
+    if body[:5].upper() == "WITH ":
+        return f"{head},\n{body[5:]}"
+    return f"{head}\n{body}"

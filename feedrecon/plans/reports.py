@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedrecon.functions.scalars import round_half_away, safe_divide, to_megatonnes
+from feedrecon.functions.scalars import exact_avg, exact_sum, round_half_away, safe_divide, to_megatonnes
 from feedrecon.operators.analysis import approx_percentiles, share_of_total, top_k
 from feedrecon.operators.windows import add_trends, dense_rank_desc
 from feedrecon.plans import codes as C
@@ -33,7 +33,7 @@ def yearly_comparison_trend(comparison: DataFrame) -> DataFrame:
     """Both feeds' compared totals and their relative difference per year."""
     per_year = comparison.groupBy("year").agg(
         F.count(F.lit(1)).cast("long").alias("countries"),
-        F.sum("cw_value").alias("cw_value"), F.sum("fao_value").alias("fao_value"))
+        exact_sum("cw_value").alias("cw_value"), exact_sum("fao_value").alias("fao_value"))
     diff = F.col("cw_value") - F.col("fao_value")
     return per_year.select("year", "countries", "cw_value", "fao_value",
                            diff.alias("values_difference"),
@@ -44,7 +44,7 @@ def yearly_comparison_trend(comparison: DataFrame) -> DataFrame:
 def _category_shares(level1: DataFrame, code_col: str) -> DataFrame:
     per_cat = (level1.where(F.col(code_col).isNotNull() & F.col("ipcc_category_code").isNotNull())
                .groupBy(code_col, "year", "ipcc_category_code")
-               .agg(F.sum("value").alias("value")))
+               .agg(exact_sum("value").alias("value")))
     return share_of_total(per_cat, "value", [code_col, "year"]).select(
         code_col, "year", "ipcc_category_code", "value", "total", "share")
 
@@ -132,11 +132,11 @@ def feed_totals_by_country_year(cw_level1: DataFrame, fao_level1: DataFrame) ->
     """Each feed's own level-1 total per country and year, all its categories."""
     cw = (cw_level1.where(F.col("iso_code3").isNotNull())
           .groupBy(F.col("iso_code3").alias("country_code"), "year")
-          .agg(F.sum("value").alias("cw_total"),
+          .agg(exact_sum("value").alias("cw_total"),
                F.count_distinct("ipcc_category_code").cast("long").alias("cw_categories")))
     fao = (fao_level1.where(F.col("iso_alpha3_code").isNotNull())
            .groupBy(F.col("iso_alpha3_code").alias("country_code"), "year")
-           .agg(to_megatonnes(F.sum("value")).alias("fao_total"),
+           .agg(to_megatonnes(exact_sum("value")).alias("fao_total"),
                 F.count_distinct("ipcc_category_code").cast("long").alias("fao_categories")))
     return (cw.join(fao, ["country_code", "year"], "full")
             .select("country_code", "year", "cw_total", "fao_total",
@@ -148,9 +148,9 @@ def feed_totals_by_country_year(cw_level1: DataFrame, fao_level1: DataFrame) ->
 def category_comparison_overview(comparison_granular: DataFrame) -> DataFrame:
     """Per country and category: mean differences and a rank within the category."""
     per = comparison_granular.groupBy("country_code", "ipcc_category_code").agg(
-        F.sum("values_difference").alias("total_difference"),
-        F.avg("values_difference").alias("avg_difference"),
-        F.avg("relative_difference").alias("avg_relative_difference"))
+        exact_sum("values_difference").alias("total_difference"),
+        exact_avg("values_difference").alias("avg_difference"),
+        exact_avg("relative_difference").alias("avg_relative_difference"))
     return per.withColumn("rank_in_category",
                           dense_rank_desc("avg_relative_difference", ["ipcc_category_code"]))
 
@@ -158,8 +158,8 @@ def category_comparison_overview(comparison_granular: DataFrame) -> DataFrame:
 def granular_comparison_trends(granular: DataFrame) -> DataFrame:
     """The flagship's trend columns per country and category."""
     keys = ["country_code", "ipcc_category_code"]
-    per = granular.groupBy(*keys, "year").agg(F.sum("cw_value").alias("cw_value"),
-                                               F.sum("fao_value").alias("fao_value"))
+    per = granular.groupBy(*keys, "year").agg(exact_sum("cw_value").alias("cw_value"),
+                                               exact_sum("fao_value").alias("fao_value"))
     per = per.withColumn("values_difference", F.col("cw_value") - F.col("fao_value"))
     out = add_trends(per, keys, "year", "values_difference",
                      [("cw_value", "cw_yoy_difference"), ("fao_value", "fao_yoy_difference")])
@@ -237,7 +237,7 @@ def cw_duplicate_series(cw_data: DataFrame) -> DataFrame:
 
 
 def _staged_by(level1: DataFrame, code_col: str, feed: str, extra: list[str], in_kt: bool) -> DataFrame:
-    total = F.sum("value")
+    total = exact_sum("value")
     return (level1.where(F.col(code_col).isNotNull())
             .groupBy(F.col(code_col).alias("country_code"), "year", *extra)
             .agg(F.count(F.lit(1)).cast("long").alias("staged_rows"),
