@@ -118,9 +118,11 @@ def cw_data(records: DataFrame, requests: DataFrame) -> DataFrame:
     return collapse_to_facts(request_transform(records, requests))
 
 
-def request_report(records: DataFrame, requests: DataFrame) -> DataFrame:
+def request_report(records: DataFrame, requests: DataFrame,
+                   prepared: PreparedRequests | None = None) -> DataFrame:
     """Per-request load report: effective range, records kept, verdict, rows
-    staged and entries dropped as out of range."""
+    staged and entries dropped as out of range. ``prepared`` reuses an
+    earlier preparation of the same records."""
     ranges = request_ranges(requests)
     read = records.groupBy("request_id").agg(F.count(F.lit(1)).cast("long").alias("records"))
     kept = kept_records(records)
@@ -131,7 +133,7 @@ def request_report(records: DataFrame, requests: DataFrame) -> DataFrame:
                        F.sum(F.size(F.filter(entries, lambda e: (e["year"] < F.col("from_year"))
                                              | (e["year"] > F.col("to_year")))))
                        .cast("long").alias("out_of_range_entries")))
-    prepared = prepare_requests(records, requests)
+    prepared = prepared if prepared is not None else prepare_requests(records, requests)
     staged = (staged_rows(prepared).groupBy("request_id")
               .agg(F.count(F.lit(1)).cast("long").alias("staged_rows")))
     return (ranges.join(read, "request_id", "left")

@@ -178,12 +178,13 @@ def fao_data(uploads: DataFrame) -> DataFrame:
     return collapse_to_facts(file_transform(uploads))
 
 
-def upload_report(uploads: DataFrame) -> DataFrame:
+def upload_report(uploads: DataFrame, prepared: PreparedFiles | None = None) -> DataFrame:
     """Per-file load report: lines read and kept, unit warnings, verdict and
-    the number of rows staged."""
+    the number of rows staged. ``prepared`` reuses an earlier preparation of
+    the same lines."""
     unit_ok = F.col("unit").eqNullSafe(F.lit(C.EXPECTED_FAO_UNIT))
     read = uploads.groupBy(*FILE_KEY).agg(F.count(F.lit(1)).cast("long").alias("lines"))
-    prepared = prepare_files(uploads)
+    prepared = prepared if prepared is not None else prepare_files(uploads)
     kept = (prepared.lines.groupBy(*FILE_KEY)
             .agg(F.count(F.lit(1)).cast("long").alias("kept_lines"),
                  F.count_if(~unit_ok).cast("long").alias("non_kt_lines")))
