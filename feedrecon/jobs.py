@@ -16,15 +16,32 @@ from pyspark.sql import DataFrame, SparkSession
 from feedrecon.plans import checks as Q
 from feedrecon.plans import cw, fao, reports
 from feedrecon.plans.models import Inputs, build_models
-from feedrecon.sources.tables import Tables
+from feedrecon.sources.tables import CW_DATA, FAO_DATA, Tables
 
 
 class Feeds:
-    """Raw tables of one folder and everything derived from them, built lazily."""
+    """Raw tables of one folder and everything derived from them, built lazily.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``store_facts`` the two fact tables are computed once and written to
+    a fresh folder under the shared checkpoint folder, and everything else
+    reads them back: jobs that read the facts many times (nine checks, say)
+    then derive them once, and their lineage is cut at the stored tables.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, store_facts: bool = False):
         self.spark = spark
         self.tables = Tables(spark, folder)
+        self.store_facts = store_facts
+
+    @cached_property
+    def _store(self):
+        return _warehouse(self.spark, "facts")
+
+    def _stored(self, name: str, df: DataFrame, schema) -> DataFrame:
+        if not self.store_facts:
+            return df
+        self._store.replace(name, df)
+        return self._store.read(name, schema)
 
     @cached_property
     def fao_staged(self) -> DataFrame:
@@ -32,7 +49,7 @@ class Feeds:
 
     @cached_property
     def fao_data(self) -> DataFrame:
-        return fao.collapse_to_facts(self.fao_staged)
+        return self._stored("fao_data", fao.collapse_to_facts(self.fao_staged), FAO_DATA)
 
     @cached_property
     def cw_staged(self) -> DataFrame:
@@ -40,7 +57,7 @@ class Feeds:
 
     @cached_property
     def cw_data(self) -> DataFrame:
-        return cw.collapse_to_facts(self.cw_staged)
+        return self._stored("cw_data", cw.collapse_to_facts(self.cw_staged), CW_DATA)
 
     @cached_property
     def inputs(self) -> Inputs:
@@ -129,26 +146,26 @@ fao_source_unit_test = _check("fao_source_unit_test")
 
 def data_quality_master(spark: SparkSession, folder: str) -> DataFrame:
     """The summary, computed from the nine checks registered as session views."""
-    feeds = Feeds(spark, folder)
+    feeds = Feeds(spark, folder, store_facts=True)
     views = Q.register_check_views(feeds.inputs)
     return Q.data_quality_master({name: spark.table(view) for name, view in views.items()})
 
 
 def quality_failures(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.quality_failures(Feeds(spark, folder).checks)
+    return Q.quality_failures(Feeds(spark, folder, store_facts=True).checks)
 
 
 def quality_failures_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.quality_failures_by_country(Q.quality_failures(Feeds(spark, folder).checks))
+    return Q.quality_failures_by_country(Q.quality_failures(Feeds(spark, folder, store_facts=True).checks))
 
 
 def fao_ipcc_rollup_all_categories(spark: SparkSession, folder: str) -> DataFrame:
-    i = Feeds(spark, folder).inputs
+    i = Feeds(spark, folder, store_facts=True).inputs
     return Q.fao_ipcc_rollup_all_categories(i.fao_data, i.fao_items, i.ipcc_categories, i.countries)
 
 
 def comparison_schema_tests(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = Feeds(spark, folder)
+    feeds = Feeds(spark, folder, store_facts=True)
     return Q.comparison_schema_tests(feeds.models, feeds.tables.countries)
 
 
@@ -171,7 +188,7 @@ def cw_sector_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agrifood_share_drilldown(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = Feeds(spark, folder)
+    feeds = Feeds(spark, folder, store_facts=True)
     t = feeds.tables
     return reports.agrifood_share_drilldown(feeds.fao_data, t.fao_items, t.fao_categories)
 
@@ -186,7 +203,7 @@ def development_subset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_totals_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
-    m = Feeds(spark, folder).models
+    m = Feeds(spark, folder, store_facts=True).models
     return reports.feed_totals_by_country_year(m.stg_cw_ipcc_level_1, m.stg_fao_ipcc_level_1)
 
 
@@ -200,7 +217,7 @@ def granular_comparison_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = Feeds(spark, folder)
+    feeds = Feeds(spark, folder, store_facts=True)
     return reports.data_freshness(feeds.fao_data, feeds.cw_data)
 
 
@@ -209,7 +226,7 @@ def negative_residuals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dimension_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = Feeds(spark, folder)
+    feeds = Feeds(spark, folder, store_facts=True)
     t = feeds.tables
     return reports.dimension_coverage_report(feeds.fao_data, feeds.cw_data, t.countries, t.fao_items,
                                              t.cw_sectors)
@@ -220,12 +237,12 @@ def cw_duplicate_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_country_years(spark: SparkSession, folder: str) -> DataFrame:
-    m = Feeds(spark, folder).models
+    m = Feeds(spark, folder, store_facts=True).models
     return reports.unmatched_country_years(m.stg_cw_ipcc_level_1, m.stg_fao_ipcc_level_1)
 
 
 def unmatched_categories(spark: SparkSession, folder: str) -> DataFrame:
-    m = Feeds(spark, folder).models
+    m = Feeds(spark, folder, store_facts=True).models
     return reports.unmatched_categories(m.stg_cw_ipcc_level_1, m.stg_fao_ipcc_level_1)
 
 

@@ -11,7 +11,7 @@ from feedrecon import get_session  # noqa: E402
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[4]", 4)
+    session = get_session("local[4]", 4, extra={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
