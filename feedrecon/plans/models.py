@@ -197,9 +197,9 @@ SELECT country_code, total_difference, avg_difference, avg_relative_difference,
        CAST(dense_rank() OVER (ORDER BY avg_relative_difference DESC NULLS LAST) AS BIGINT)
            AS rank_by_relative_difference
 FROM (
-    SELECT country_code, sum(values_difference) AS total_difference,
-           avg(values_difference) AS avg_difference,
-           avg(relative_difference) AS avg_relative_difference
+    SELECT country_code, CAST(sum(CAST(values_difference AS DECIMAL(38,10))) AS DOUBLE) AS total_difference,
+           CAST(avg(CAST(values_difference AS DECIMAL(38,10))) AS DOUBLE) AS avg_difference,
+           CAST(avg(CAST(relative_difference AS DECIMAL(38,10))) AS DOUBLE) AS avg_relative_difference
     FROM ({DATASETS_COMPARISON_SQL}) c GROUP BY country_code
 ) o
 """

@@ -346,3 +346,285 @@ def relative_difference_percentiles(comparison: DataFrame) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of relative differences per year."""
     return approx_percentiles(comparison, ["year"], "relative_difference", [0.1, 0.5, 0.9],
                               ["p10", "p50", "p90"])
+
+
+# Reference SQL (DuckDB dialect), reading fao_data and cw_data beside the raw
+# tables (see models.over_raw_tables). Sums use the same exact decimals.
+def _ex(x: str) -> str:
+    return f"CAST(sum(CAST({x} AS DECIMAL(38,10))) AS DOUBLE)"
+
+
+def _comparison_sql() -> str:
+    from feedrecon.plans.models import DATASETS_COMPARISON_SQL
+    return DATASETS_COMPARISON_SQL
+
+
+def _stg_sql():
+    from feedrecon.plans.models import STG_CW_IPCC_LEVEL_1_SQL, STG_FAO_IPCC_LEVEL_1_SQL
+    return STG_CW_IPCC_LEVEL_1_SQL, STG_FAO_IPCC_LEVEL_1_SQL
+
+
+YEARLY_COMPARISON_TREND_SQL = f"""
+SELECT year, count(*) AS countries, {_ex('cw_value')} AS cw_value, {_ex('fao_value')} AS fao_value,
+       {_ex('cw_value')} - {_ex('fao_value')} AS values_difference,
+       round(({_ex('cw_value')} - {_ex('fao_value')}) / nullif({_ex('fao_value')}, 0), 4) + 0.0
+           AS relative_difference
+FROM ({_comparison_sql()}) c GROUP BY year
+"""
+
+
+def _share_sql(stg: str, code: str) -> str:
+    return f"""
+SELECT {code}, year, ipcc_category_code, value,
+       CAST(sum(CAST(value AS DECIMAL(38,10))) OVER (PARTITION BY {code}, year) AS DOUBLE) AS total,
+       value / nullif(CAST(sum(CAST(value AS DECIMAL(38,10))) OVER (PARTITION BY {code}, year) AS DOUBLE), 0)
+           AS share
+FROM (SELECT {code}, year, ipcc_category_code, {_ex('value')} AS value FROM ({stg}) s
+      WHERE {code} IS NOT NULL AND ipcc_category_code IS NOT NULL GROUP BY ALL) g
+"""
+
+
+SECTOR_SHARE_SQL = _share_sql(_stg_sql()[1], "iso_alpha3_code")
+CW_SECTOR_SHARE_SQL = _share_sql(_stg_sql()[0], "iso_code3")
+
+AGRIFOOD_SHARE_DRILLDOWN_SQL = """
+WITH r AS (SELECT f.area_code, f.year, f.item_code, f.value, i.fao_category_code, i.fao_category_level
+           FROM fao_data f LEFT JOIN fao_items i USING (item_code)),
+a AS (SELECT r.* FROM r WHERE fao_category_code IN
+      (SELECT fao_category_code FROM fao_categories WHERE top_level_category_code = 'A')),
+listed AS (
+    SELECT area_code, year, 'agrifood' AS level, '6518' AS code, value, 'item:6825' AS parent_key
+    FROM r WHERE item_code = 6518
+    UNION ALL
+    SELECT area_code, year, 'category', fao_category_code, value, 'item:6518' FROM a WHERE fao_category_level = 1
+    UNION ALL
+    SELECT area_code, year, 'item', CAST(item_code AS VARCHAR), value, 'category:' || fao_category_code
+    FROM a WHERE fao_category_level = 2
+), parents AS (
+    SELECT area_code, year, 'item:' || CAST(item_code AS VARCHAR) AS parent_key, value AS parent_value
+    FROM r WHERE item_code IN (6825, 6518)
+    UNION ALL
+    SELECT area_code, year, 'category:' || fao_category_code, value FROM a WHERE fao_category_level = 1
+)
+SELECT l.area_code, l.year, l.level, l.code, l.value, p.parent_value, l.value / nullif(p.parent_value, 0) AS share
+FROM listed l LEFT JOIN parents p USING (area_code, year, parent_key)
+"""
+
+DISTINCT_ITEM_DIMENSION_SQL = """
+SELECT item_code, item AS item_name, count(*) AS lines, count(DISTINCT file_name) AS files
+FROM fao_uploads WHERE domain_code = 'GT' AND source_code = 3050 AND item_code IS NOT NULL
+GROUP BY item_code, item
+"""
+
+DEVELOPMENT_SUBSET_SQL = """
+WITH chosen AS (
+    SELECT m49_code FROM countries
+    WHERE iso_alpha3_code IS NOT NULL AND m49_code IN (SELECT area_code_m49 FROM fao_uploads)
+    ORDER BY m49_code LIMIT 3
+)
+SELECT * FROM fao_uploads
+WHERE area_code_m49 IN (SELECT m49_code FROM chosen) AND year BETWEEN 2016 AND 2020
+"""
+
+FEED_TOTALS_BY_COUNTRY_YEAR_SQL = f"""
+WITH c AS (SELECT iso_code3 AS country_code, year, {_ex('value')} AS cw_total,
+                  count(DISTINCT ipcc_category_code) AS cw_categories
+           FROM ({_stg_sql()[0]}) s WHERE iso_code3 IS NOT NULL GROUP BY ALL),
+f AS (SELECT iso_alpha3_code AS country_code, year, {_ex('value')} / 1000 AS fao_total,
+             count(DISTINCT ipcc_category_code) AS fao_categories
+      FROM ({_stg_sql()[1]}) s WHERE iso_alpha3_code IS NOT NULL GROUP BY ALL)
+SELECT country_code, year, cw_total, fao_total, coalesce(cw_categories, 0) AS cw_categories,
+       coalesce(fao_categories, 0) AS fao_categories, cw_total - fao_total AS difference
+FROM c FULL OUTER JOIN f USING (country_code, year)
+"""
+
+
+def _category_overview_sql() -> str:
+    from feedrecon.plans.models import DATASETS_COMPARISON_GRANULAR_SQL
+    return f"""
+SELECT country_code, ipcc_category_code, total_difference, avg_difference, avg_relative_difference,
+       CAST(dense_rank() OVER (PARTITION BY ipcc_category_code
+                               ORDER BY avg_relative_difference DESC NULLS LAST) AS BIGINT) AS rank_in_category
+FROM (SELECT country_code, ipcc_category_code, {_ex('values_difference')} AS total_difference,
+             CAST(avg(CAST(values_difference AS DECIMAL(38,10))) AS DOUBLE) AS avg_difference,
+             CAST(avg(CAST(relative_difference AS DECIMAL(38,10))) AS DOUBLE) AS avg_relative_difference
+      FROM ({DATASETS_COMPARISON_GRANULAR_SQL}) g GROUP BY ALL) o
+"""
+
+
+def _granular_trends_sql() -> str:
+    from feedrecon.plans.models import STG_DATASETS_COMPARISON_GRANULAR_SQL
+    return f"""
+SELECT country_code, ipcc_category_code, year, cw_value, fao_value, values_difference,
+       sum(values_difference) OVER w AS running_total_difference,
+       avg(values_difference) OVER (PARTITION BY country_code, ipcc_category_code ORDER BY year
+                                    ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) AS ma5_values_difference,
+       cw_value - lag(cw_value) OVER w AS cw_yoy_difference,
+       fao_value - lag(fao_value) OVER w AS fao_yoy_difference
+FROM (SELECT country_code, ipcc_category_code, year, {_ex('cw_value')} AS cw_value,
+             {_ex('fao_value')} AS fao_value, {_ex('cw_value')} - {_ex('fao_value')} AS values_difference
+      FROM ({STG_DATASETS_COMPARISON_GRANULAR_SQL}) g GROUP BY ALL) t
+WINDOW w AS (PARTITION BY country_code, ipcc_category_code ORDER BY year)
+"""
+
+
+CATEGORY_COMPARISON_OVERVIEW_SQL = _category_overview_sql()
+GRANULAR_COMPARISON_TRENDS_SQL = _granular_trends_sql()
+
+DATA_FRESHNESS_SQL = """
+SELECT 'fao' AS feed, CAST(area_code AS VARCHAR) AS code, count(*) AS rows, count(DISTINCT year) AS years,
+       min(year) AS first_year, max(year) AS last_year, max(upload_timestamp_utc) AS last_loaded
+FROM fao_data GROUP BY area_code
+UNION ALL
+SELECT 'cw', iso_code3, count(*), count(DISTINCT year), min(year), max(year), max(upload_timestamp_utc)
+FROM cw_data GROUP BY iso_code3
+"""
+
+NEGATIVE_RESIDUALS_SQL = """
+SELECT r.area_code, r.item_code, r.year, r.value,
+       CASE r.item_code WHEN 5000001 THEN 6821 WHEN 5000002 THEN 6817 ELSE 6818 END AS parent_item,
+       p.value AS parent_value
+FROM fao_data r LEFT JOIN fao_data p
+  ON p.area_code = r.area_code AND p.year = r.year
+ AND p.item_code = CASE r.item_code WHEN 5000001 THEN 6821 WHEN 5000002 THEN 6817 ELSE 6818 END
+WHERE r.item_code IN (5000001, 5000002, 5000003) AND r.value < 0
+"""
+
+DIMENSION_COVERAGE_REPORT_SQL = """
+SELECT 'fao' AS feed, 'area' AS kind, CAST(area_code AS VARCHAR) AS code, count(*) AS fact_rows
+FROM fao_data WHERE area_code NOT IN (SELECT m49_code FROM countries) GROUP BY area_code
+UNION ALL
+SELECT 'fao', 'area_without_code', CAST(area_code AS VARCHAR), count(*) FROM fao_data
+WHERE area_code IN (SELECT m49_code FROM countries WHERE iso_alpha3_code IS NULL) GROUP BY area_code
+UNION ALL
+SELECT 'fao', 'item', CAST(item_code AS VARCHAR), count(*) FROM fao_data
+WHERE item_code NOT IN (SELECT item_code FROM fao_items) GROUP BY item_code
+UNION ALL
+SELECT 'cw', 'country', iso_code3, count(*) FROM cw_data
+WHERE iso_code3 NOT IN (SELECT iso_alpha3_code FROM countries WHERE iso_alpha3_code IS NOT NULL)
+GROUP BY iso_code3
+UNION ALL
+SELECT 'cw', 'sector', sector, count(*) FROM cw_data
+WHERE sector NOT IN (SELECT sector FROM cw_sectors) GROUP BY sector
+"""
+
+CW_DUPLICATE_SERIES_SQL = """
+WITH ids AS (SELECT iso_code3, sector, count(DISTINCT id) AS ids FROM cw_data GROUP BY ALL HAVING count(DISTINCT id) >= 2),
+shared AS (SELECT iso_code3, sector, year FROM cw_data GROUP BY ALL HAVING count(DISTINCT id) >= 2)
+SELECT i.iso_code3, i.sector, i.ids, count(s.year) AS overlapping_years, min(s.year) AS first_year,
+       max(s.year) AS last_year
+FROM ids i LEFT JOIN shared s USING (iso_code3, sector) GROUP BY i.iso_code3, i.sector, i.ids
+"""
+
+
+def _staged_by_sql(extra: str) -> tuple[str, str]:
+    cw_sql, fao_sql = _stg_sql()
+    cols = f", {extra}" if extra else ""
+    cw = (f"SELECT 'cw' AS feed, iso_code3 AS country_code, year{cols}, count(*) AS staged_rows, "
+          f"{_ex('value')} AS value_mt FROM ({cw_sql}) s WHERE iso_code3 IS NOT NULL GROUP BY ALL")
+    fao = (f"SELECT 'fao' AS feed, iso_alpha3_code AS country_code, year{cols}, count(*) AS staged_rows, "
+           f"{_ex('value')} / 1000 AS value_mt FROM ({fao_sql}) s WHERE iso_alpha3_code IS NOT NULL GROUP BY ALL")
+    return cw, fao
+
+
+def _unmatched_country_years_sql() -> str:
+    cw, fao = _staged_by_sql("")
+    return f"""
+WITH c AS ({cw}), f AS ({fao})
+SELECT * FROM c WHERE (country_code, year) NOT IN (SELECT (country_code, year) FROM f)
+UNION ALL
+SELECT * FROM f WHERE (country_code, year) NOT IN (SELECT (country_code, year) FROM c)
+"""
+
+
+def _unmatched_categories_sql() -> str:
+    cw, fao = _staged_by_sql("ipcc_category_code")
+    return f"""
+WITH c AS ({cw}), f AS ({fao}),
+both_cy AS (SELECT DISTINCT c.country_code, c.year FROM c JOIN f USING (country_code, year))
+SELECT c.* FROM c JOIN both_cy USING (country_code, year)
+WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.country_code = c.country_code AND f.year = c.year
+                  AND f.ipcc_category_code = c.ipcc_category_code)
+UNION ALL
+SELECT f.* FROM f JOIN both_cy USING (country_code, year)
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.country_code = f.country_code AND c.year = f.year
+                  AND c.ipcc_category_code = f.ipcc_category_code)
+"""
+
+
+UNMATCHED_COUNTRY_YEARS_SQL = _unmatched_country_years_sql()
+UNMATCHED_CATEGORIES_SQL = _unmatched_categories_sql()
+
+COUNTRY_YEAR_GAP_REPORT_SQL = f"""
+WITH c AS (SELECT DISTINCT country_code, year FROM ({_comparison_sql()}) x),
+span AS (SELECT country_code, min(year) AS lo, max(year) AS hi FROM c GROUP BY country_code),
+grid AS (SELECT country_code, CAST(y AS BIGINT) AS year FROM span, range(lo, hi + 1) t(y))
+SELECT g.country_code, g.year,
+       (SELECT max(year) FROM c WHERE c.country_code = g.country_code AND c.year < g.year) AS previous_year,
+       (SELECT min(year) FROM c WHERE c.country_code = g.country_code AND c.year > g.year) AS next_year
+FROM grid g WHERE (g.country_code, g.year) NOT IN (SELECT (country_code, year) FROM c)
+"""
+
+
+def _revisions_sql(staged: str, keys: str, order: str, count_name: str, extra: str) -> str:
+    return f"""
+WITH s AS ({staged}),
+o AS (SELECT *, lag(value) OVER (PARTITION BY {keys} ORDER BY {order}) AS prev,
+             row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS rn,
+             row_number() OVER (PARTITION BY {keys} ORDER BY {order.replace(',', ' DESC,')} DESC) AS rn_desc
+      FROM s)
+SELECT {keys}, count(*) AS {count_name},
+       count(*) FILTER (WHERE rn > 1 AND value IS DISTINCT FROM prev) AS changes,
+       max(value) FILTER (WHERE rn = 1) AS first_value, max(value) FILTER (WHERE rn_desc = 1) AS last_value
+       {extra}
+FROM o GROUP BY {keys} HAVING count(*) >= 2
+"""
+
+
+def _fao_revisions_sql() -> str:
+    from feedrecon.plans.fao import FAO_FILE_TRANSFORM_SQL
+    return _revisions_sql(FAO_FILE_TRANSFORM_SQL, "area_code, item_code, year",
+                          "upload_timestamp_utc, file_name", "files",
+                          ", max(file_name) FILTER (WHERE rn_desc = 1) AS last_file")
+
+
+def _cw_revisions_sql() -> str:
+    from feedrecon.plans.cw import CW_REQUEST_TRANSFORM_SQL
+    return _revisions_sql(CW_REQUEST_TRANSFORM_SQL, "id, year", "upload_timestamp_utc, request_id",
+                          "requests", ", count(DISTINCT (iso_code3, sector)) > 1 AS sector_changed")
+
+
+FAO_VALUE_REVISIONS_SQL = _fao_revisions_sql()
+CW_VALUE_REVISIONS_SQL = _cw_revisions_sql()
+
+FAO_RAW_PROFILE_SQL = """
+SELECT domain_code, source_code, element_code, count(*) AS lines, count(DISTINCT file_name) AS files,
+       count(DISTINCT area_code_m49) AS areas, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(DISTINCT unit) AS units,
+       coalesce(domain_code = 'GT' AND source_code = 3050 AND element_code = 723113, false) AS kept
+FROM fao_uploads GROUP BY domain_code, source_code, element_code
+"""
+
+CW_RAW_PROFILE_SQL = """
+SELECT data_source, gas, count(*) AS records, count(DISTINCT id) AS series,
+       count(DISTINCT request_id) AS requests,
+       count(*) FILTER (WHERE emissions IS NULL OR len(emissions) = 0) AS empty_lists,
+       CAST(sum(coalesce(len(emissions), 0)) AS BIGINT) AS entries,
+       CAST(sum(coalesce(len(list_filter(emissions, lambda e: e.value IS NULL)), 0)) AS BIGINT) AS null_values,
+       CAST(sum(coalesce(len(list_filter(emissions, lambda e: e.year IS NULL)), 0)) AS BIGINT) AS null_years,
+       coalesce(data_source = 'Climate Watch' AND gas = 'All GHG', false) AS kept
+FROM cw_records GROUP BY data_source, gas
+"""
+
+
+def _top_positive_sql() -> str:
+    from feedrecon.plans.models import DATASETS_COMPARISON_OVERVIEW_SQL
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY avg_relative_difference DESC, country_code) AS BIGINT) AS position,
+       country_code, avg_relative_difference, total_difference, rank_by_relative_difference
+FROM ({DATASETS_COMPARISON_OVERVIEW_SQL}) o WHERE avg_relative_difference > 0
+ORDER BY avg_relative_difference DESC, country_code LIMIT 5
+"""
+
+
+TOP_POSITIVE_COUNTRIES_SQL = _top_positive_sql()

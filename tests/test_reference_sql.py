@@ -9,6 +9,7 @@ from jobs_helpers import feeds
 from feedrecon.plans import checks as Q
 from feedrecon.plans import cw, fao
 from feedrecon.plans import models as M
+from feedrecon.plans import reports as R
 
 
 def cases(f):
@@ -41,6 +42,42 @@ def cases(f):
         "rollup_all": (Q.fao_ipcc_rollup_all_categories(f.fao_data, f.tables.fao_items,
                                                         f.tables.ipcc_categories, f.tables.countries),
                        raw(Q.FAO_IPCC_ROLLUP_ALL_CATEGORIES_SQL)),
+        "top_positive_countries": (R.top_positive_countries(m.datasets_comparison_overview),
+                                   raw(R.TOP_POSITIVE_COUNTRIES_SQL)),
+        "yearly_comparison_trend": (R.yearly_comparison_trend(m.datasets_comparison),
+                                    raw(R.YEARLY_COMPARISON_TREND_SQL)),
+        "sector_share": (R.sector_share(m.stg_fao_ipcc_level_1), raw(R.SECTOR_SHARE_SQL)),
+        "cw_sector_share": (R.cw_sector_share(m.stg_cw_ipcc_level_1), raw(R.CW_SECTOR_SHARE_SQL)),
+        "agrifood_share_drilldown": (R.agrifood_share_drilldown(f.fao_data, f.tables.fao_items,
+                                                                f.tables.fao_categories),
+                                     raw(R.AGRIFOOD_SHARE_DRILLDOWN_SQL)),
+        "distinct_item_dimension": (R.distinct_item_dimension(f.tables.fao_uploads),
+                                    R.DISTINCT_ITEM_DIMENSION_SQL),
+        "development_subset": (R.development_subset(f.tables.fao_uploads, f.tables.countries),
+                               R.DEVELOPMENT_SUBSET_SQL),
+        "feed_totals_by_country_year": (R.feed_totals_by_country_year(m.stg_cw_ipcc_level_1,
+                                                                      m.stg_fao_ipcc_level_1),
+                                        raw(R.FEED_TOTALS_BY_COUNTRY_YEAR_SQL)),
+        "category_comparison_overview": (R.category_comparison_overview(m.datasets_comparison_granular),
+                                         raw(R.CATEGORY_COMPARISON_OVERVIEW_SQL)),
+        "granular_comparison_trends": (R.granular_comparison_trends(m.stg_datasets_comparison_granular),
+                                       raw(R.GRANULAR_COMPARISON_TRENDS_SQL)),
+        "data_freshness": (R.data_freshness(f.fao_data, f.cw_data), raw(R.DATA_FRESHNESS_SQL)),
+        "negative_residuals": (R.negative_residuals(f.fao_data), raw(R.NEGATIVE_RESIDUALS_SQL)),
+        "dimension_coverage_report": (R.dimension_coverage_report(
+            f.fao_data, f.cw_data, f.tables.countries, f.tables.fao_items, f.tables.cw_sectors),
+            raw(R.DIMENSION_COVERAGE_REPORT_SQL)),
+        "cw_duplicate_series": (R.cw_duplicate_series(f.cw_data), raw(R.CW_DUPLICATE_SERIES_SQL)),
+        "unmatched_country_years": (R.unmatched_country_years(m.stg_cw_ipcc_level_1, m.stg_fao_ipcc_level_1),
+                                    raw(R.UNMATCHED_COUNTRY_YEARS_SQL)),
+        "unmatched_categories": (R.unmatched_categories(m.stg_cw_ipcc_level_1, m.stg_fao_ipcc_level_1),
+                                 raw(R.UNMATCHED_CATEGORIES_SQL)),
+        "country_year_gap_report": (R.country_year_gap_report(m.datasets_comparison),
+                                    raw(R.COUNTRY_YEAR_GAP_REPORT_SQL)),
+        "fao_value_revisions": (R.fao_value_revisions(f.fao_staged), raw(R.FAO_VALUE_REVISIONS_SQL)),
+        "cw_value_revisions": (R.cw_value_revisions(f.cw_staged), raw(R.CW_VALUE_REVISIONS_SQL)),
+        "fao_raw_profile": (R.fao_raw_profile(f.tables.fao_uploads), R.FAO_RAW_PROFILE_SQL),
+        "cw_raw_profile": (R.cw_raw_profile(f.tables.cw_records), R.CW_RAW_PROFILE_SQL),
     }
 
 
