@@ -366,3 +366,50 @@ UNION ALL SELECT 'Result of fao_source_unit_test model (1 = very bad)',
 UNION ALL SELECT 'Result of cw_source_unit_test model (1 = very bad)',
        CAST(count(*) FILTER (WHERE status = 'NOT OK') AS BIGINT) FROM ({CW_SOURCE_UNIT_TEST_SQL}) q
 """
+
+
+def _quality_failures_sql() -> str:
+    parts = [
+        ("cw_ipcc_test_1", CW_IPCC_TEST_1_SQL, "ipcc_category_code", "summarized_value", "values_difference"),
+        ("cw_ipcc_test_2", CW_IPCC_TEST_2_SQL, "NULL", "summarized_value", "absolute_difference"),
+        ("fao_ipcc_test_1", FAO_IPCC_TEST_1_SQL, "ipcc_category_code", "level_2_items_sum", "values_difference"),
+        ("fao_ipcc_test_1_2", FAO_IPCC_TEST_1_2_SQL, "ipcc_category_code", "level_2_items_sum",
+         "values_difference"),
+        ("fao_ipcc_test_2", FAO_IPCC_TEST_2_SQL, "NULL", "summarized_value", "values_difference"),
+        ("fao_fao_test_1", FAO_FAO_TEST_1_SQL, "fao_category_code", "summarized_value", "values_difference"),
+        ("fao_fao_test_2", FAO_FAO_TEST_2_SQL, "NULL", "summarized_value", "values_difference"),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS check_name, country_code, year, CAST({cat} AS VARCHAR) AS category_code, "
+        f"total_value, {summed} AS summarized_value, {diff} AS difference "
+        f"FROM ({sql}) q WHERE status = 'NOT OK'"
+        for name, sql, cat, summed, diff in parts)
+
+
+QUALITY_FAILURES_SQL = _quality_failures_sql()
+
+QUALITY_FAILURES_BY_COUNTRY_SQL = f"""
+SELECT country_code, count(*) AS failures, count(DISTINCT check_name) AS checks_failed,
+       min(year) AS first_year, max(year) AS last_year
+FROM ({QUALITY_FAILURES_SQL}) f GROUP BY country_code
+"""
+
+
+def _schema_tests_sql() -> str:
+    from feedrecon.plans.models import DATASETS_COMPARISON_OVERVIEW_SQL, DATASETS_COMPARISON_SQL
+    known = "(SELECT iso_alpha3_code FROM countries WHERE iso_alpha3_code IS NOT NULL)"
+    return f"""
+WITH c AS ({DATASETS_COMPARISON_SQL}), o AS ({DATASETS_COMPARISON_OVERVIEW_SQL})
+SELECT 'datasets_comparison' AS model, 'country_code' AS column_name, 'not_null' AS test,
+       count(*) FILTER (WHERE country_code IS NULL) AS failures FROM c
+UNION ALL SELECT 'datasets_comparison', 'year', 'not_null', count(*) FILTER (WHERE year IS NULL) FROM c
+UNION ALL SELECT 'datasets_comparison_overview', 'country_code', 'not_null',
+       count(*) FILTER (WHERE country_code IS NULL) FROM o
+UNION ALL SELECT 'datasets_comparison', 'country_code', 'relationships',
+       count(*) FILTER (WHERE country_code IS NOT NULL AND country_code NOT IN {known}) FROM c
+UNION ALL SELECT 'datasets_comparison_overview', 'country_code', 'relationships',
+       count(*) FILTER (WHERE country_code IS NOT NULL AND country_code NOT IN {known}) FROM o
+"""
+
+
+COMPARISON_SCHEMA_TESTS_SQL = _schema_tests_sql()

@@ -193,3 +193,38 @@ SELECT f.id, f.iso_code3, f.sector, l.unit, f.year, l.value, l.upload_timestamp_
 FROM firsts f JOIN lasts l USING (id, year)
 WHERE f.rn = 1 AND l.rn = 1
 """
+
+CW_REQUEST_REPORT_SQL = f"""
+WITH rng AS (
+    SELECT request_id, requested_at,
+           coalesce(start_year, year(requested_at)) AS from_year,
+           coalesce(end_year, year(requested_at)) AS to_year
+    FROM cw_requests
+), recs AS (SELECT request_id, count(*) AS records FROM cw_records GROUP BY request_id),
+kept AS (
+    SELECT DISTINCT request_id, id, iso_code3, country, data_source, sector, gas, unit, emissions
+    FROM cw_records WHERE data_source = 'Climate Watch' AND gas = 'All GHG'
+), k AS (
+    SELECT k.request_id, count(*) AS kept_records,
+           CAST(sum(len(list_filter(coalesce(k.emissions, []),
+                lambda e: e.year < r.from_year OR e.year > r.to_year))) AS BIGINT) AS out_of_range_entries,
+           bool_or(k.id IS NULL OR k.iso_code3 IS NULL OR k.sector IS NULL OR k.emissions IS NULL
+                   OR len(k.emissions) = 0
+                   OR len(list_filter(k.emissions, lambda e: e.year IS NULL OR e.value IS NULL)) > 0) AS missing
+    FROM kept k JOIN rng r USING (request_id) GROUP BY k.request_id
+), flat AS (
+    SELECT DISTINCT k.request_id, k.id, k.iso_code3, k.sector, k.unit, u.e.year AS year, u.e.value AS value
+    FROM kept k JOIN rng r USING (request_id), unnest(k.emissions) AS u(e)
+    WHERE u.e.year BETWEEN r.from_year AND r.to_year
+), rep AS (SELECT DISTINCT request_id FROM flat GROUP BY request_id, id, year HAVING count(*) > 1),
+staged AS (SELECT request_id, count(*) AS staged_rows FROM ({CW_REQUEST_TRANSFORM_SQL}) s GROUP BY request_id)
+SELECT r.request_id, r.requested_at, r.from_year, r.to_year, coalesce(recs.records, 0) AS records,
+       coalesce(k.kept_records, 0) AS kept_records,
+       CASE WHEN k.missing OR rep.request_id IS NOT NULL THEN 'rejected' ELSE 'loaded' END AS status,
+       CASE WHEN k.missing THEN 'missing required field'
+            WHEN rep.request_id IS NOT NULL THEN 'repeated key' END AS reason,
+       coalesce(staged.staged_rows, 0) AS staged_rows,
+       coalesce(k.out_of_range_entries, 0) AS out_of_range_entries
+FROM rng r LEFT JOIN recs USING (request_id) LEFT JOIN k USING (request_id)
+LEFT JOIN rep USING (request_id) LEFT JOIN staged USING (request_id)
+"""

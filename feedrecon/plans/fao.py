@@ -268,3 +268,22 @@ ranked AS (
 SELECT area_code, item_code, year, unit, value, flag, note, upload_timestamp_utc
 FROM ranked WHERE rn = 1
 """
+
+FAO_UPLOAD_REPORT_SQL = f"""
+WITH files AS (SELECT file_name, uploaded_at, count(*) AS lines FROM fao_uploads GROUP BY ALL),
+kept AS (SELECT DISTINCT * FROM fao_uploads WHERE domain_code = 'GT' AND source_code = 3050),
+k AS (SELECT file_name, count(*) AS kept_lines,
+             count(*) FILTER (WHERE unit IS DISTINCT FROM 'kt') AS non_kt_lines,
+             bool_or(area_code_m49 IS NULL OR item_code IS NULL OR year IS NULL) AS missing
+      FROM kept GROUP BY file_name),
+rep AS (SELECT DISTINCT file_name FROM kept
+        GROUP BY file_name, area_code_m49, item_code, element_code, year HAVING count(*) > 1),
+staged AS (SELECT file_name, count(*) AS staged_rows FROM ({FAO_FILE_TRANSFORM_SQL}) s GROUP BY file_name)
+SELECT f.file_name, f.uploaded_at, f.lines, coalesce(k.kept_lines, 0) AS kept_lines,
+       coalesce(k.non_kt_lines, 0) AS non_kt_lines,
+       CASE WHEN k.missing OR rep.file_name IS NOT NULL THEN 'rejected' ELSE 'loaded' END AS status,
+       CASE WHEN k.missing THEN 'missing required field'
+            WHEN rep.file_name IS NOT NULL THEN 'repeated key' END AS reason,
+       coalesce(staged.staged_rows, 0) AS staged_rows
+FROM files f LEFT JOIN k USING (file_name) LEFT JOIN rep USING (file_name) LEFT JOIN staged USING (file_name)
+"""
