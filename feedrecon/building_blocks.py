@@ -21,7 +21,7 @@ from feedrecon.functions.scalars import (
     status_flag,
     to_megatonnes,
 )
-from feedrecon.jobs import Feeds, _warehouse
+from feedrecon.jobs import Feeds, fresh_warehouse
 from feedrecon.operators.filters import key_pair_predicate, level_filter, split_rows, stamp
 from feedrecon.operators.quality import (
     check_rollup,
@@ -53,7 +53,7 @@ def source_table_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def create_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """The first load goes straight to a new fact table."""
-    wh = _warehouse(spark, "create_if_absent")
+    wh = fresh_warehouse(spark, "create_if_absent")
     wh.upsert("fao_data", Feeds(spark, folder).fao_data, fao.FACT_KEY, schema=FAO_DATA)
     return wh.read("fao_data", FAO_DATA)
 
@@ -62,7 +62,7 @@ def staging_replace(spark: SparkSession, folder: str) -> DataFrame:
     """The staging table holds the latest batch only: staging the earliest file
     and then every file leaves just the second batch."""
     feeds = Feeds(spark, folder)
-    wh = _warehouse(spark, "staging_replace")
+    wh = fresh_warehouse(spark, "staging_replace")
     staged = feeds.fao_staged
     first = staged.where(F.col("file_name") == staged.agg(
         F.min_by("file_name", F.struct("upload_timestamp_utc", "file_name"))).first()[0])
@@ -98,7 +98,7 @@ def upsert_some_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def materialize(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship comparison stored as a table and exposed as a session view."""
-    wh = _warehouse(spark, "materialize")
+    wh = fresh_warehouse(spark, "materialize")
     wh.replace("datasets_comparison", Feeds(spark, folder).models.datasets_comparison)
     wh.read("datasets_comparison").createOrReplaceTempView("datasets_comparison")
     return spark.table("datasets_comparison")

@@ -35,7 +35,7 @@ class Feeds:
 
     @cached_property
     def _store(self):
-        return _warehouse(self.spark, "facts")
+        return fresh_warehouse(self.spark, "facts")
 
     def _stored(self, name: str, df: DataFrame, schema) -> DataFrame:
         if not self.store_facts:
@@ -272,7 +272,7 @@ def relative_difference_percentiles(spark: SparkSession, folder: str) -> DataFra
 
 # Jobs that write tables: loads and the model build.
 
-def _warehouse(spark: SparkSession, name: str):
+def fresh_warehouse(spark: SparkSession, name: str):
     from feedrecon.session import shared_dir
     from feedrecon.sinks.warehouse import Warehouse
     return Warehouse(spark, shared_dir(spark, name))
@@ -281,14 +281,14 @@ def _warehouse(spark: SparkSession, name: str):
 def fao_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load every uploaded file into a fresh ``fao_data`` table and return it."""
     from feedrecon.plans.ingest import ingest_fao_backlog
-    return ingest_fao_backlog(_warehouse(spark, "fao_ingest"), Tables(spark, folder).fao_uploads)
+    return ingest_fao_backlog(fresh_warehouse(spark, "fao_ingest"), Tables(spark, folder).fao_uploads)
 
 
 def cw_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load every request's records into a fresh ``cw_data`` table and return it."""
     from feedrecon.plans.ingest import ingest_cw_backlog
     t = Tables(spark, folder)
-    return ingest_cw_backlog(_warehouse(spark, "cw_ingest"), t.cw_records, t.cw_requests)
+    return ingest_cw_backlog(fresh_warehouse(spark, "cw_ingest"), t.cw_records, t.cw_requests)
 
 
 def model_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,7 +297,7 @@ def model_build(spark: SparkSession, folder: str) -> DataFrame:
     from feedrecon.plans.build import build_all
     from feedrecon.plans.ingest import ingest_cw_backlog, ingest_fao_backlog
     t = Tables(spark, folder)
-    wh = _warehouse(spark, "model_build")
+    wh = fresh_warehouse(spark, "model_build")
     fao_data = ingest_fao_backlog(wh, t.fao_uploads)
     cw_data = ingest_cw_backlog(wh, t.cw_records, t.cw_requests)
     inputs = Inputs(fao_data, cw_data, t.countries, t.fao_items, t.cw_sectors,
