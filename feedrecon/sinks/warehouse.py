@@ -84,7 +84,9 @@ class Warehouse:
         columns = schema.fieldNames()
         batch = batch.select(*columns)
         if not self.exists(name):
-            self.replace(name, batch, [partition_by])
+            # Rows are clustered by key within each file, so that the parquet
+            # statistics of later reads filtering on key columns skip row groups.
+            self.replace(name, batch.sortWithinPartitions(*keys), [partition_by])
             return "created"
         # The distinct partition values of one batch are few (years), so they
         # are pulled to the driver to prune the target scan statically.
@@ -95,7 +97,7 @@ class Warehouse:
         merged = (merge_keep(target, batch, keys, keep) if keep
                   else merge_overwrite(target, batch, keys))
         scratch = self.path(f"_merge/{name}/{uuid.uuid4().hex}")
-        merged.write.mode("overwrite").partitionBy(partition_by).parquet(scratch)
+        merged.sortWithinPartitions(*keys).write.mode("overwrite").partitionBy(partition_by).parquet(scratch)
         (self.spark.read.schema(schema).parquet(scratch).select(*columns)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_by).parquet(self.path(name)))
