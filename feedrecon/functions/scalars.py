@@ -85,9 +85,15 @@ def to_megatonnes(kt) -> Column:
     return _col(kt) / F.lit(KT_PER_MT)
 
 
+def utc_year(at) -> Column:
+    """Calendar year of an instant in UTC, whatever the session time zone."""
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(at).cast("timestamp_ntz"))
+    return F.year(wall).cast("long")
+
+
 def effective_year(year, at) -> Column:
     """A requested year bound; a NULL bound means the UTC calendar year of ``at``."""
-    return F.coalesce(_col(year), F.year(_col(at)).cast("long"))
+    return F.coalesce(_col(year), utc_year(at))
 
 
 def eq_text(a, b) -> Column:

@@ -8,15 +8,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC timestamps, adaptive execution (runtime
-# broadcast of small sides, skew-join splitting, partition coalescing) and no
-# web UI.
+# Settings for sessions built here: UTC display of timestamps, adaptive
+# execution (runtime broadcast of small sides, skew-join splitting, partition
+# coalescing) and no web UI. The jobs do not depend on them for results.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -35,8 +34,7 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode"):
-        spark.conf.set(key, conf[key])
+    spark.conf.set("spark.sql.session.timeZone", conf["spark.sql.session.timeZone"])
     return spark
 
 

@@ -71,3 +71,16 @@ def test_unicode_unit_is_kept(spark):
     recs = records(spark, [{"unit": "MtCO₂e"}])
     assert cw.request_transform(recs, requests(spark, REQ)).where(
         F.col("unit") == "MtCO₂e").count() == 1
+
+
+def test_default_year_is_utc_in_any_session_zone(spark):
+    from datetime import timezone
+    recs = records(spark, [{"emissions": [(2023, 1.0), (2024, 2.0)]}])
+    at = datetime(2023, 12, 31, 23, 30, tzinfo=timezone.utc)
+    reqs = requests(spark, [(1, at, None, None)])
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert [r["year"] for r in cw.request_transform(recs, reqs).collect()] == [2023]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
