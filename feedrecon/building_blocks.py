@@ -18,7 +18,6 @@ from feedrecon.functions.scalars import (
     difference,
     round_half_away,
     safe_divide,
-    status_flag,
     to_megatonnes,
 )
 from feedrecon.jobs import Feeds, fresh_warehouse
