@@ -9,7 +9,7 @@ is rejected whole. Requests apply in order; a matched (id, year) takes the
 new unit, value and load time but keeps its stored area and sector.
 
 As for the kilotonne feed, all requests are prepared in one distributed plan:
-per-request verdicts are map-side combined aggregates and the ordered upsert
+per-request decisions are map-side combined aggregates and the ordered upsert
 of a backlog is one aggregation per key.
 """
 
@@ -60,13 +60,13 @@ def record_is_incomplete() -> F.Column:
 
 @dataclass
 class PreparedRequests:
-    """Flattened in-range rows, one per (request, id, year), and a verdict per request."""
+    """Flattened in-range rows, one per (request, id, year), and a decision per request."""
 
     rows: DataFrame       # request_id, id, year, iso_code3, sector, unit, value, requested_at, conflict
-    verdicts: DataFrame   # request_id, missing, conflict, status, reason
+    decisions: DataFrame   # request_id, missing, conflict, status, reason
 
     def accepted(self) -> DataFrame:
-        ok = self.verdicts.where(F.col("status") == C.STATUS_LOADED).select("request_id")
+        ok = self.decisions.where(F.col("status") == C.STATUS_LOADED).select("request_id")
         return self.rows.join(ok, "request_id", "left_semi")
 
 
@@ -82,7 +82,7 @@ def prepare_requests(records: DataFrame, requests: DataFrame) -> PreparedRequest
     rows = collapse_repeats(flat, ["request_id", "requested_at", "id", "year"],
                             ["iso_code3", "sector", "unit", "value"])
     conflict = rows.groupBy("request_id").agg(F.max("conflict").alias("conflict"))
-    verdicts = (missing.join(conflict, "request_id", "full")
+    decisions = (missing.join(conflict, "request_id", "full")
                 .select("request_id",
                         F.coalesce("missing", F.lit(False)).alias("missing"),
                         F.coalesce("conflict", F.lit(False)).alias("conflict"))
@@ -92,7 +92,7 @@ def prepare_requests(records: DataFrame, requests: DataFrame) -> PreparedRequest
                     "reason": F.when(F.col("missing"), F.lit(C.REASON_MISSING))
                     .when(F.col("conflict"), F.lit(C.REASON_REPEATED)),
                 }))
-    return PreparedRequests(rows, verdicts)
+    return PreparedRequests(rows, decisions)
 
 
 def staged_rows(prepared: PreparedRequests) -> DataFrame:
@@ -120,7 +120,7 @@ def cw_data(records: DataFrame, requests: DataFrame) -> DataFrame:
 
 def request_report(records: DataFrame, requests: DataFrame,
                    prepared: PreparedRequests | None = None) -> DataFrame:
-    """Per-request load report: effective range, records kept, verdict, rows
+    """Per-request load report: effective range, records kept, decision, rows
     staged and entries dropped as out of range. ``prepared`` reuses an
     earlier preparation of the same records."""
     ranges = request_ranges(requests)
@@ -138,7 +138,7 @@ def request_report(records: DataFrame, requests: DataFrame,
               .agg(F.count(F.lit(1)).cast("long").alias("staged_rows")))
     return (ranges.join(read, "request_id", "left")
             .join(kept_stats, "request_id", "left")
-            .join(prepared.verdicts.select("request_id", "status", "reason"), "request_id", "left")
+            .join(prepared.decisions.select("request_id", "status", "reason"), "request_id", "left")
             .join(staged, "request_id", "left")
             .select("request_id", "requested_at", "from_year", "to_year",
                     F.coalesce("records", F.lit(0)).cast("long").alias("records"),

@@ -17,7 +17,7 @@ Everything is one distributed plan over all files at once: the derived rows
 come from a single aggregation keyed by (file, area, year), applied only to
 the few items the rules read, while the bulk of lines flows through without a
 shuffle. No step groups by file alone, since one file may hold a large share
-of all lines; per-file verdicts are map-side combined counts.
+of all lines; per-file decisions are map-side combined counts.
 """
 
 from __future__ import annotations
@@ -51,13 +51,13 @@ def kept_lines(uploads: DataFrame) -> DataFrame:
 
 @dataclass
 class PreparedFiles:
-    """Distinct kept lines and a verdict per file."""
+    """Distinct kept lines and a decision per file."""
 
     lines: DataFrame      # LINE_KEY + LINE_PAYLOAD, exact repeats removed
-    verdicts: DataFrame   # file_name, uploaded_at, missing, conflict, status, reason
+    decisions: DataFrame   # file_name, uploaded_at, missing, conflict, status, reason
 
     def accepted(self) -> DataFrame:
-        ok = self.verdicts.where(F.col("status") == C.STATUS_LOADED).select("file_name")
+        ok = self.decisions.where(F.col("status") == C.STATUS_LOADED).select("file_name")
         return self.lines.join(ok, "file_name", "left_semi")
 
 
@@ -68,7 +68,7 @@ def prepare_files(uploads: DataFrame) -> PreparedFiles:
     combines copies before the shuffle, so a line copied many times costs no
     more than one. A key with two different lines is then a key counted
     twice among the distinct lines: a second, narrow aggregation over the key
-    columns only. Both verdict inputs shrink to one row per file before they
+    columns only. Both decision inputs shrink to one row per file before they
     meet, so no step holds a whole file in one task.
     """
     lines = kept_lines(uploads).select(*LINE_KEY, *LINE_PAYLOAD).dropDuplicates()
@@ -77,7 +77,7 @@ def prepare_files(uploads: DataFrame) -> PreparedFiles:
     missing = F.lit(False)
     for c in REQUIRED:
         missing = missing | F.col(c).isNull()
-    verdicts = (lines.groupBy(*FILE_KEY).agg(F.max(missing).alias("missing"))
+    decisions = (lines.groupBy(*FILE_KEY).agg(F.max(missing).alias("missing"))
                 .join(conflicts, FILE_KEY, "left")
                 .withColumn("conflict", F.coalesce("conflict", F.lit(False)))
                 .withColumns({
@@ -86,7 +86,7 @@ def prepare_files(uploads: DataFrame) -> PreparedFiles:
                     "reason": F.when(F.col("missing"), F.lit(C.REASON_MISSING))
                     .when(F.col("conflict"), F.lit(C.REASON_REPEATED)),
                 }))
-    return PreparedFiles(lines, verdicts)
+    return PreparedFiles(lines, decisions)
 
 
 def derive_hierarchy(lines: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def fao_data(uploads: DataFrame) -> DataFrame:
 
 
 def upload_report(uploads: DataFrame, prepared: PreparedFiles | None = None) -> DataFrame:
-    """Per-file load report: lines read and kept, unit warnings, verdict and
+    """Per-file load report: lines read and kept, unit warnings, decision and
     the number of rows staged. ``prepared`` reuses an earlier preparation of
     the same lines."""
     unit_ok = F.col("unit").eqNullSafe(F.lit(C.EXPECTED_FAO_UNIT))
@@ -191,7 +191,7 @@ def upload_report(uploads: DataFrame, prepared: PreparedFiles | None = None) ->
     staged = (staged_rows(prepared).groupBy("file_name")
               .agg(F.count(F.lit(1)).cast("long").alias("staged_rows")))
     return (read.join(kept, FILE_KEY, "left")
-            .join(prepared.verdicts.select(*FILE_KEY, "status", "reason"), FILE_KEY, "left")
+            .join(prepared.decisions.select(*FILE_KEY, "status", "reason"), FILE_KEY, "left")
             .join(staged, "file_name", "left")
             .select("file_name", "uploaded_at", "lines",
                     F.coalesce("kept_lines", F.lit(0)).cast("long").alias("kept_lines"),
