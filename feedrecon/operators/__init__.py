@@ -19,6 +19,7 @@ from feedrecon.operators.quality import (
     sum_parts,
 )
 from feedrecon.operators.reshape import collapse_repeats, flatten_series, union_all
+from feedrecon.operators.schema import aligned_subtract, conform, grouped_sum_zero
 from feedrecon.operators.upsert import (
     first_and_latest_per_key,
     latest_per_key,
@@ -34,7 +35,7 @@ from feedrecon.operators.windows import (
 )
 
 __all__ = [
-    "add_trends", "approx_percentiles", "centered_moving_avg", "check_rollup",
+    "add_trends", "aligned_subtract", "approx_percentiles", "conform", "grouped_sum_zero", "centered_moving_avg", "check_rollup",
     "collapse_repeats", "count_not_ok", "count_rows", "dense_rank_desc", "equals_all",
     "feed_filter", "first_and_latest_per_key", "flatten_series", "key_pair_predicate",
     "lag_delta", "latest_per_key", "level_filter", "merge_keep", "merge_overwrite",
