@@ -35,10 +35,11 @@ from feedrecon.operators.windows import (
 )
 
 __all__ = [
-    "add_trends", "aligned_subtract", "approx_percentiles", "conform", "grouped_sum_zero", "centered_moving_avg", "check_rollup",
-    "collapse_repeats", "count_not_ok", "count_rows", "dense_rank_desc", "equals_all",
-    "feed_filter", "first_and_latest_per_key", "flatten_series", "key_pair_predicate",
-    "lag_delta", "latest_per_key", "level_filter", "merge_keep", "merge_overwrite",
-    "not_null_failures", "relationship_failures", "running_total", "share_of_total",
-    "single_value_check", "split_rows", "stamp", "sum_parts", "top_k", "union_all",
+    "add_trends", "aligned_subtract", "approx_percentiles", "centered_moving_avg",
+    "check_rollup", "collapse_repeats", "conform", "count_not_ok", "count_rows",
+    "dense_rank_desc", "equals_all", "feed_filter", "first_and_latest_per_key",
+    "flatten_series", "grouped_sum_zero", "key_pair_predicate", "lag_delta", "latest_per_key",
+    "level_filter", "merge_keep", "merge_overwrite", "not_null_failures",
+    "relationship_failures", "running_total", "share_of_total", "single_value_check",
+    "split_rows", "stamp", "sum_parts", "top_k", "union_all",
 ]
