@@ -73,6 +73,8 @@ def staging_replace(spark: SparkSession, folder: str) -> DataFrame:
 def _latest_and_rest(staged: DataFrame, order: list[str]):
     """Rows of the latest batch in ``order`` and the rest (one row is read back)."""
     last = staged.agg(F.max(F.struct(*order))).first()[0]
+    if last is None:  # nothing was staged
+        return staged.limit(0), staged
     is_last = reduce(lambda a, b: a & b, [F.col(c) == F.lit(last[c]) for c in order])
     return staged.where(is_last), staged.where(~is_last)
 

@@ -88,3 +88,14 @@ def test_ranks_and_windows_agree_with_the_flagship(spark, small):
     ranks = B.dense_rank_desc_job(spark, small).select("country_code", "rank_by_relative_difference")
     assert rows(ranks) == rows(f.models.datasets_comparison_overview.select(
         "country_code", "rank_by_relative_difference"))
+
+
+def test_upsert_blocks_on_a_load_where_every_file_is_rejected(spark, data_dir):
+    import os
+    odd = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
+    odd = odd if os.path.isdir(odd) else os.path.join(data_dir, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    f = feeds(spark, odd)
+    assert rows(B.upsert_all_columns(spark, odd)) == rows(f.fao_data)
+    assert rows(B.upsert_some_columns(spark, odd)) == rows(f.cw_data)
