@@ -14,8 +14,8 @@ from collections.abc import Callable, Sequence
 from itertools import count, islice
 
 # Characters of distinct chunks a table may hold before it starts afresh. With
-# the ids and Python's own overhead this is about 200 MB.
-TABLE_CHARS = 6_000_000
+# the ids and Python's own overhead this is about 250 MB.
+TABLE_CHARS = 10_000_000
 
 
 class ChunkTable:
