@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedrecon.session import shared_dir
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of ``folder``, by any path that Spark can read."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def stored(made: DataFrame, name: str) -> DataFrame:
+    """``made``, written once to the shared working folder and read back.
+
+    Later steps start from the files: nothing is computed twice, and a lost executor
+    costs only its own tasks.
+    """
+    path = shared_dir(made.sparkSession, name)
+    made.write.parquet(path)
+    return made.sparkSession.read.schema(made.schema).parquet(path)
