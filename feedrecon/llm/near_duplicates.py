@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from feedrecon.llm.components import components
 from feedrecon.llm.quality import words_of
 from feedrecon.llm.spans import let
-from feedrecon.llm.tables import read_table, stored
+from feedrecon.llm.tables import preselected, read_table, stored
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -36,7 +36,6 @@ SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 # most connected class (a similarity of about 0.3) are there by chance.
 FAR_SYMBOLS = 28
 BLOCK_SHINGLES = 200_000  # of a cluster's sets that are compared at once, twice 1.6 MB
-SLOTS = 1 << 20  # bounds the table that preselects documents by a hash of their id
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _FACTORS = np.random.default_rng(7).integers(1 << 62, 1 << 63, SYMBOLS + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -190,12 +189,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     near = pairs.join(signed("a"), "a").join(signed("b"), "b").mapInArrow(_near, "a long, b long")
     clusters = stored(components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "clusters")
 
-    # Full sets of clustered documents only. The slots keep most other texts out of
-    # the shuffle; there are SLOTS of them at most.
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int")
-    slots = clusters.select(slot.alias("slot")).distinct()
-    texts = docs.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi")
-    sets = clusters.join(texts.drop("slot").dropDuplicates(["doc_id"]), "doc_id").select(
+    # Full sets of clustered documents only; most other texts stay out of the shuffle.
+    _, texts = preselected(docs, clusters, "doc_id")
+    sets = clusters.join(texts.dropDuplicates(["doc_id"]), "doc_id").select(
         "cluster", "doc_id", shingles(F.col("text"), shingle_words).alias("shingles"))
     links = components(_compare(stored(sets, "sets")))
 
