@@ -18,6 +18,7 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType
 
 from feedrecon.llm.chunks import ChunkTable
 from feedrecon.llm.tables import read_table
@@ -94,7 +95,7 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
-def _with_columns(docs: DataFrame, model_file: str, text: str, made: list[tuple[str, pa.DataType, str]],
+def _with_columns(docs: DataFrame, model_file: str, text: str, made: list[tuple[str, pa.DataType, DataType]],
                   values) -> DataFrame:
     """``docs`` with the columns ``made``, which ``values(codec, text)`` gives as a tuple."""
     names = [name for name, _, _ in made]
@@ -120,13 +121,13 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", ids: str
     A null text and an empty one have no ids. Every row is kept, repeated rows
     included; a column that is already named ``ids`` is replaced.
     """
-    return _with_columns(docs, model_file, text, [(ids, pa.list_(pa.int32()), "array<int>")],
+    return _with_columns(docs, model_file, text, [(ids, pa.list_(pa.int32()), ArrayType(IntegerType()))],
                          lambda one, t: (one.encode(t),))
 
 
 def decode_ids(encoded: DataFrame, model_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """``encoded`` with a column ``text`` decoded from its ids; null ids give an empty text."""
-    return _with_columns(encoded, model_file, ids, [(text, pa.string(), "string")],
+    return _with_columns(encoded, model_file, ids, [(text, pa.string(), StringType())],
                          lambda one, i: (one.decode(i or []),))
 
 
@@ -134,8 +135,8 @@ def encoding_digests(docs: DataFrame, model_file: str) -> DataFrame:
     """Per row of ``docs``: doc_id, the number of ids, and digests of the ids and of the decoded text."""
     return _with_columns(
         docs.select("doc_id", "text"), model_file, "text",
-        [("n_tokens", pa.int64(), "long"), ("ids_sha256", pa.string(), "string"),
-         ("decoded_sha256", pa.string(), "string")],
+        [("n_tokens", pa.int64(), LongType()), ("ids_sha256", pa.string(), StringType()),
+         ("decoded_sha256", pa.string(), StringType())],
         lambda one, t: one.digest(t)).drop("text")
 
 
