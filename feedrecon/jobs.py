@@ -22,30 +22,27 @@ from feedrecon.sources.tables import CW_DATA, FAO_DATA, Tables
 class Feeds:
     """Raw tables of one folder and everything derived from them, built lazily.
 
-    With ``store_facts`` the two fact tables are computed once and written to
-    a fresh folder under the shared checkpoint folder, and everything else
-    reads them back: jobs that read the facts many times (nine checks, say)
-    then derive them once, and their lineage is cut at the stored tables.
+    Distinct upload lines and the two fact tables are computed once and written to a
+    fresh folder under the shared checkpoint folder; everything else reads them back.
+    So a job scans and shuffles the raw feed once, however often its plan uses it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, store_facts: bool = False):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.tables = Tables(spark, folder)
-        self.store_facts = store_facts
 
     @cached_property
     def _store(self):
         return fresh_warehouse(self.spark, "facts")
 
-    def _stored(self, name: str, df: DataFrame, schema) -> DataFrame:
-        if not self.store_facts:
-            return df
+    def _stored(self, name: str, df: DataFrame, schema=None) -> DataFrame:
         self._store.replace(name, df)
-        return self._store.read(name, schema)
+        return self._store.read(name, schema or df.schema)
 
     @cached_property
     def fao_staged(self) -> DataFrame:
-        return fao.file_transform(self.tables.fao_uploads)
+        lines = self._stored("fao_lines", fao.distinct_lines(self.tables.fao_uploads))
+        return fao.staged_rows(fao.judge_files(lines))
 
     @cached_property
     def fao_data(self) -> DataFrame:
@@ -111,8 +108,15 @@ def stg_datasets_comparison_aggregated(spark: SparkSession, folder: str) -> Data
     return Feeds(spark, folder).models.stg_datasets_comparison_aggregated
 
 
+def _tested_table(name: str, spark: SparkSession, folder: str) -> DataFrame:
+    from feedrecon.plans.build import write_tested
+    feeds = Feeds(spark, folder)
+    return write_tested(fresh_warehouse(spark, name), name, getattr(feeds.models, name), feeds.tables.countries)
+
+
 def datasets_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return Feeds(spark, folder).models.datasets_comparison
+    """The comparison per country and year, written as a table and tested."""
+    return _tested_table("datasets_comparison", spark, folder)
 
 
 def datasets_comparison_granular(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +124,8 @@ def datasets_comparison_granular(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def datasets_comparison_overview(spark: SparkSession, folder: str) -> DataFrame:
-    return Feeds(spark, folder).models.datasets_comparison_overview
+    """One row per country, written as a table and tested."""
+    return _tested_table("datasets_comparison_overview", spark, folder)
 
 
 # Quality checks.
@@ -146,26 +151,26 @@ fao_source_unit_test = _check("fao_source_unit_test")
 
 def data_quality_master(spark: SparkSession, folder: str) -> DataFrame:
     """The summary, computed from the nine checks registered as session views."""
-    feeds = Feeds(spark, folder, store_facts=True)
+    feeds = Feeds(spark, folder)
     views = Q.register_check_views(feeds.inputs)
     return Q.data_quality_master({name: spark.table(view) for name, view in views.items()})
 
 
 def quality_failures(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.quality_failures(Feeds(spark, folder, store_facts=True).checks)
+    return Q.quality_failures(Feeds(spark, folder).checks)
 
 
 def quality_failures_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.quality_failures_by_country(Q.quality_failures(Feeds(spark, folder, store_facts=True).checks))
+    return Q.quality_failures_by_country(Q.quality_failures(Feeds(spark, folder).checks))
 
 
 def fao_ipcc_rollup_all_categories(spark: SparkSession, folder: str) -> DataFrame:
-    i = Feeds(spark, folder, store_facts=True).inputs
+    i = Feeds(spark, folder).inputs
     return Q.fao_ipcc_rollup_all_categories(i.fao_data, i.fao_items, i.ipcc_categories, i.countries)
 
 
 def comparison_schema_tests(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = Feeds(spark, folder, store_facts=True)
+    feeds = Feeds(spark, folder)
     return Q.comparison_schema_tests(feeds.models, feeds.tables.countries)
 
 
@@ -188,7 +193,7 @@ def cw_sector_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agrifood_share_drilldown(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = Feeds(spark, folder, store_facts=True)
+    feeds = Feeds(spark, folder)
     t = feeds.tables
     return reports.agrifood_share_drilldown(feeds.fao_data, t.fao_items, t.fao_categories)
 
@@ -203,7 +208,7 @@ def development_subset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_totals_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
-    m = Feeds(spark, folder, store_facts=True).models
+    m = Feeds(spark, folder).models
     return reports.feed_totals_by_country_year(m.stg_cw_ipcc_level_1, m.stg_fao_ipcc_level_1)
 
 
@@ -217,7 +222,7 @@ def granular_comparison_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = Feeds(spark, folder, store_facts=True)
+    feeds = Feeds(spark, folder)
     return reports.data_freshness(feeds.fao_data, feeds.cw_data)
 
 
@@ -226,7 +231,7 @@ def negative_residuals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dimension_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = Feeds(spark, folder, store_facts=True)
+    feeds = Feeds(spark, folder)
     t = feeds.tables
     return reports.dimension_coverage_report(feeds.fao_data, feeds.cw_data, t.countries, t.fao_items,
                                              t.cw_sectors)
@@ -237,12 +242,12 @@ def cw_duplicate_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_country_years(spark: SparkSession, folder: str) -> DataFrame:
-    m = Feeds(spark, folder, store_facts=True).models
+    m = Feeds(spark, folder).models
     return reports.unmatched_country_years(m.stg_cw_ipcc_level_1, m.stg_fao_ipcc_level_1)
 
 
 def unmatched_categories(spark: SparkSession, folder: str) -> DataFrame:
-    m = Feeds(spark, folder, store_facts=True).models
+    m = Feeds(spark, folder).models
     return reports.unmatched_categories(m.stg_cw_ipcc_level_1, m.stg_fao_ipcc_level_1)
 
 

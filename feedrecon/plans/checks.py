@@ -232,21 +232,21 @@ def quality_failures_by_country(failures: DataFrame) -> DataFrame:
         F.min("year").alias("first_year"), F.max("year").alias("last_year"))
 
 
+# Columns of the comparison tables that may not be NULL.
+REQUIRED_COLUMNS = {"datasets_comparison": ["country_code", "year"], "datasets_comparison_overview": ["country_code"]}
+
+
+def table_tests(name: str, table: DataFrame, countries: DataFrame) -> DataFrame:
+    """Not-null and relationship tests on one comparison table, one row per test."""
+    tests = [(c, "not_null", not_null_failures(table, c)) for c in REQUIRED_COLUMNS[name]]
+    tests.append(("country_code", "relationships",
+                  relationship_failures(table, "country_code", countries, "iso_alpha3_code")))
+    return reduce(DataFrame.unionByName, [count_rows(df, model=name, column_name=c, test=t) for c, t, df in tests])
+
+
 def comparison_schema_tests(models: Models, countries: DataFrame) -> DataFrame:
-    """Not-null and relationship tests on the comparison tables, one row per test."""
-    comp, over = models.datasets_comparison, models.datasets_comparison_overview
-    tests = [
-        ("datasets_comparison", "country_code", "not_null", not_null_failures(comp, "country_code")),
-        ("datasets_comparison", "year", "not_null", not_null_failures(comp, "year")),
-        ("datasets_comparison_overview", "country_code", "not_null",
-         not_null_failures(over, "country_code")),
-        ("datasets_comparison", "country_code", "relationships",
-         relationship_failures(comp, "country_code", countries, "iso_alpha3_code")),
-        ("datasets_comparison_overview", "country_code", "relationships",
-         relationship_failures(over, "country_code", countries, "iso_alpha3_code")),
-    ]
-    return reduce(DataFrame.unionByName,
-                  [count_rows(df, model=m, column_name=c, test=t) for m, c, t, df in tests])
+    """The tests of both comparison tables."""
+    return reduce(DataFrame.unionByName, [table_tests(n, getattr(models, n), countries) for n in REQUIRED_COLUMNS])
 
 
 # Reference SQL (DuckDB dialect), reading the views fao_data and cw_data

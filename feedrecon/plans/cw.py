@@ -113,6 +113,27 @@ def collapse_to_facts(staged: DataFrame) -> DataFrame:
                                     UPDATED_ON_MATCH).select(*FACT_COLUMNS)
 
 
+# Stored rows also keep which request first brought a key, and which brought its value.
+STORED_COLUMNS = [*STAGED_COLUMNS, "first_request_id", "first_request_at"]
+
+
+def with_first_request(staged: DataFrame) -> DataFrame:
+    """Staged rows as stored ones: each was first brought by its own request."""
+    return staged.withColumns({"first_request_id": F.col("request_id"),
+                               "first_request_at": F.col("upload_timestamp_utc")}).select(*STORED_COLUMNS)
+
+
+def first_and_latest(rows: DataFrame) -> DataFrame:
+    """Per key of stored rows: area and sector of the first request, the rest of the latest.
+
+    Batches may so be merged in any order.
+    """
+    first = F.min(F.struct("first_request_at", "first_request_id", *KEPT_ON_MATCH))
+    last = F.max(F.struct("upload_timestamp_utc", "request_id", "unit", "value"))
+    return rows.groupBy(*FACT_KEY).agg(first.alias("first"), last.alias("last")).select(
+        *FACT_KEY, "first.*", "last.*").select(*STORED_COLUMNS)
+
+
 def cw_data(records: DataFrame, requests: DataFrame) -> DataFrame:
     """The fact table as loading every request in order would leave it."""
     return collapse_to_facts(request_transform(records, requests))

@@ -61,6 +61,11 @@ class PreparedFiles:
         return self.lines.join(ok, "file_name", "left_semi")
 
 
+def distinct_lines(uploads: DataFrame) -> DataFrame:
+    """Kept lines, exact repeats removed."""
+    return kept_lines(uploads).select(*LINE_KEY, *LINE_PAYLOAD).dropDuplicates()
+
+
 def prepare_files(uploads: DataFrame) -> PreparedFiles:
     """Remove exact repeats, find keys with two different lines and judge every file.
 
@@ -71,7 +76,11 @@ def prepare_files(uploads: DataFrame) -> PreparedFiles:
     columns only. Both decision inputs shrink to one row per file before they
     meet, so no step holds a whole file in one task.
     """
-    lines = kept_lines(uploads).select(*LINE_KEY, *LINE_PAYLOAD).dropDuplicates()
+    return judge_files(distinct_lines(uploads))
+
+
+def judge_files(lines: DataFrame) -> PreparedFiles:
+    """Decide on every file from its distinct lines."""
     conflicts = (lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
                  .select(*FILE_KEY).distinct().withColumn("conflict", F.lit(True)))
     missing = F.lit(False)
@@ -173,6 +182,16 @@ def collapse_to_facts(staged: DataFrame) -> DataFrame:
         .select(*FACT_KEY, *FACT_VALUES)
 
 
+def latest_staged(staged: DataFrame) -> DataFrame:
+    """Per key, the latest file's staged row with its file's name.
+
+    Stored rows keep the name, so that batches may be merged in any order: the union
+    of stored and new rows goes through the same choice.
+    """
+    order = ["upload_timestamp_utc", "file_name"]
+    return latest_per_key(staged, FACT_KEY, order, [*FACT_VALUES, "file_name"]).select(*STAGED_COLUMNS)
+
+
 def fao_data(uploads: DataFrame) -> DataFrame:
     """The fact table as a full load of every file would leave it."""
     return collapse_to_facts(file_transform(uploads))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -45,7 +46,9 @@ def _checkpoint_base(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        # Unset, as in local tests: make our own and register it, so that
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        # Unset on one machine, as in tests: make our own and register it, so that
         # DataFrame.checkpoint() and our tables share one place.
         base = tempfile.mkdtemp(prefix="feedrecon-ckpt-")
         spark.sparkContext.setCheckpointDir(base)

@@ -96,3 +96,45 @@ def test_loading_files_one_by_one_equals_one_batch(spark, data_dir):
     # Loading the backlog again loads nothing twice.
     from feedrecon.plans.ingest import ingest_fao_backlog
     assert sorted(map(tuple, ingest_fao_backlog(loader.wh, uploads).collect()), key=repr) == one_by_one
+
+
+def test_a_late_older_file_changes_nothing_newer(spark):
+    from builders import upload_lines
+
+    from feedrecon.plans import fao
+    from feedrecon.plans.ingest import FaoLoader
+    old = upload_lines(spark, [(6821, 723113, 1.0), (6815, 723113, 2.0)], file_name="a.csv", uploaded_at=OLD)
+    new = upload_lines(spark, [(6821, 723113, 5.0)], file_name="b.csv", uploaded_at=NEW)
+    same_time = upload_lines(spark, [(6821, 723113, 7.0)], file_name="c.csv", uploaded_at=NEW)
+    expected = sorted(map(tuple, fao.fao_data(old.unionByName(new).unionByName(same_time)).collect()), key=repr)
+    loader = FaoLoader(Warehouse(spark, shared_dir(spark, "test_late")))
+    for lines in (same_time, new, old):
+        loader.load(lines)
+    assert sorted(map(tuple, loader.table().collect()), key=repr) == expected
+
+
+def test_an_unfinished_publish_is_completed_first(spark):
+    wh = Warehouse(spark, shared_dir(spark, "test_recover"))
+    keys = ["area_code", "item_code", "year"]
+    row = lambda area, year, value: (area, 10, year, "kt", value, None, None, OLD)
+    wh.upsert("t", spark.createDataFrame([row(1, 2000, 1.0)], FAO_DATA), keys, schema=FAO_DATA)
+    # As if a job had merged 2001 whole and stopped after its old partition was removed.
+    spark.createDataFrame([row(1, 2001, 2.0), row(2, 2001, 3.0)], FAO_DATA).write.partitionBy("year").parquet(
+        wh.path("_merge/t/earlier"))
+    for _ in range(2):
+        wh.upsert("t", spark.createDataFrame([row(2, 2001, 9.0)], FAO_DATA), keys, schema=FAO_DATA)
+        found = sorted((r[0], r[2], r[4]) for r in wh.read("t", FAO_DATA).collect())
+        assert found == [(1, 2000, 1.0), (1, 2001, 2.0), (2, 2001, 9.0)]
+
+
+def test_tables_are_written_in_order_and_in_few_files(spark):
+    wh = Warehouse(spark, shared_dir(spark, "test_layout"))
+    rows = [(area, item, year, "kt", 1.0, None, None, OLD) for area in range(40) for item in range(5) for year in (1, 2)]
+    df = spark.createDataFrame(rows, FAO_DATA).repartition(8)
+    wh.upsert("t", df, ["area_code", "item_code", "year"], schema=FAO_DATA)
+    for year in (1, 2):
+        files = [f for f in os.listdir(wh.path(f"t/year={year}")) if f.endswith(".parquet")]
+        assert len(files) < 8
+        for f in files:
+            keys = [tuple(r) for r in spark.read.parquet(wh.path(f"t/year={year}/{f}")).select("area_code", "item_code").collect()]
+            assert keys == sorted(keys)
