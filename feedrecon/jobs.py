@@ -14,8 +14,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from feedrecon.plans import checks as Q
-from feedrecon.plans import cw, fao, reports
+from feedrecon.plans import cw, details, fao, reports
 from feedrecon.plans.models import Inputs, build_models
+from feedrecon.sources.exchanges import fetch_recorded, recorded_records
 from feedrecon.sources.tables import CW_DATA, FAO_DATA, Tables
 
 
@@ -39,10 +40,13 @@ class Feeds:
         self._store.replace(name, df)
         return self._store.read(name, schema or df.schema)
 
+    @cached_property
+    def fao_prepared(self) -> fao.PreparedFiles:
+        return fao.judge_files(self._stored("fao_lines", fao.distinct_lines(self.tables.fao_uploads)))
+
     @cached_property
     def fao_staged(self) -> DataFrame:
-        lines = self._stored("fao_lines", fao.distinct_lines(self.tables.fao_uploads))
-        return fao.staged_rows(fao.judge_files(lines))
+        return fao.staged_rows(self.fao_prepared)
 
     @cached_property
     def fao_data(self) -> DataFrame:
@@ -275,6 +279,27 @@ def relative_difference_percentiles(spark: SparkSession, folder: str) -> DataFra
     return reports.relative_difference_percentiles(Feeds(spark, folder).models.datasets_comparison)
 
 
+def comparison_by_level_2(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = Feeds(spark, folder)
+    t = feeds.tables
+    return details.comparison_by_level_2(feeds.fao_data, feeds.cw_data, t.countries, t.fao_items, t.cw_sectors)
+
+
+def emissions_by_gas(spark: SparkSession, folder: str) -> DataFrame:
+    return details.emissions_by_gas(Feeds(spark, folder).fao_prepared)
+
+
+def country_lookup_seed(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return details.country_lookup_seed(t.fao_uploads, t.cw_records, t.countries)
+
+
+def paged_feed_http(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of every call to the paged feed, from its recorded answers."""
+    t = Tables(spark, folder)
+    return recorded_records(fetch_recorded(t.feed_calls, t.feed_exchanges))
+
+
 # Jobs that write tables: loads and the model build.
 
 def fresh_warehouse(spark: SparkSession, name: str):
@@ -296,6 +321,15 @@ def cw_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_cw_backlog(fresh_warehouse(spark, "cw_ingest"), t.cw_records, t.cw_requests)
 
 
+def cw_request_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all requests, then what later calls fetched; returns ``cw_data``."""
+    from feedrecon.plans.ingest import ingest_cw_backlog, load_calls
+    t = Tables(spark, folder)
+    wh = fresh_warehouse(spark, "cw_request_load")
+    ingest_cw_backlog(wh, t.cw_records, t.cw_requests)
+    return load_calls(wh, t.feed_calls, fetch_recorded(t.feed_calls, t.feed_exchanges))
+
+
 def model_build(spark: SparkSession, folder: str) -> DataFrame:
     """Load both feeds, then build the seven comparison tables in dependency
     order; returns one row per table with its row count."""

@@ -27,6 +27,7 @@ import os
 import re
 import urllib.parse
 import urllib.request
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -38,21 +39,54 @@ RECORD_DDL = ("request_id long, page long, fetched_at timestamp, id long, iso_co
               "country string, data_source string, sector string, gas string, unit string, "
               "emissions array<struct<year: long, value: double>>")
 
-_LINK_NEXT = re.compile(r'<([^>]+)>\s*;\s*rel="?next"?')
+_LINK = re.compile(r'<([^>]*)>([^<]*)')
+_REL = re.compile(r';\s*rel\s*=\s*"?([^";,]*)', re.I)
 _PAGE_FILE = re.compile(r"page(\d+)\.json$")
 
 
+class FailedCall(ValueError):
+    """A call's page is missing or is not what the feed answers."""
+
+
+def request_query(start: int | None = None, end: int | None = None, regions: Sequence[str] | None = None,
+                  today: _dt.date | None = None) -> list[tuple[str, str]]:
+    """Query of a call's first page. A missing year bound is the current year."""
+    year = (today or _dt.datetime.now(_dt.timezone.utc).date()).year
+    bound = lambda y: str(int(y if y is not None else year))
+    return [("data_sources", str(DATA_SOURCE_ID)), ("gases", str(GAS_ID)), ("start_year", bound(start)),
+            ("end_year", bound(end)), *(("regions", r) for r in (regions if regions is not None else ()))]
+
+
 def request_urls(base: str, start: int | None = None, end: int | None = None,
                  regions: list[str] | None = None, today: _dt.date | None = None) -> list[str]:
-    """First-page URLs of one request, one per region (one in all when none).
-    A missing year bound is the current year."""
-    year = (today or _dt.datetime.now(_dt.timezone.utc).date()).year
-    params = {"source_ids[]": DATA_SOURCE_ID, "gas_ids[]": GAS_ID,
-              "start_year": start if start is not None else year,
-              "end_year": end if end is not None else year}
-    if not regions:
-        return [f"{base}?{urllib.parse.urlencode(params)}"]
-    return [f"{base}?{urllib.parse.urlencode(dict(params, **{'regions[]': r}))}" for r in regions]
+    """First-page URLs of one request, one per region (one in all when none), to be fetched in parallel."""
+    return [f"{base}?{urllib.parse.urlencode(request_query(start, end, some, today))}"
+            for some in ([[r] for r in regions] if regions else [None])]
+
+
+def next_link(headers: Iterable[tuple[str, str]]) -> str | None:
+    """Target of the link with rel="next" in any of the Link headers."""
+    for name, value in headers:
+        if name.lower() == "link":
+            for target, rest in _LINK.findall(value or ""):
+                rel = _REL.search(rest)
+                if rel and "next" in rel[1].lower().split():
+                    return target
+    return None
+
+
+def follow(url: str | None, get: Callable[[str], tuple[dict, str | None]]) -> Iterator[tuple[int, list[dict]]]:
+    """Page numbers and records from ``url`` along the next links; ``get`` fetches a page."""
+    seen = set()
+    while url:
+        if url in seen:
+            raise FailedCall(f"the links lead back to {url}")
+        seen.add(url)
+        doc, following = get(url)
+        if not isinstance(doc, dict) or not isinstance(doc.get("data"), list):
+            raise FailedCall(f"no records in the answer to {url}")
+        yield len(seen), doc["data"]
+        url = following
 
 
 def fetch(url: str, timeout: float = 60.0) -> tuple[dict, str | None]:
@@ -70,8 +104,7 @@ def fetch(url: str, timeout: float = 60.0) -> tuple[dict, str | None]:
         return doc, nxt
     with urllib.request.urlopen(url, timeout=timeout) as resp:
         doc = json.loads(resp.read().decode("utf-8"))
-        m = _LINK_NEXT.search(resp.headers.get("Link", "") or "")
-        return doc, (m.group(1) if m else None)
+        return doc, next_link(resp.headers.items())
 
 
 class _RequestPartition(InputPartition):
@@ -89,17 +122,14 @@ class PagedFeedReader(DataSourceReader):
         return [_RequestPartition(int(rid), url) for rid, url in self.requests]
 
     def read(self, partition: _RequestPartition):
-        url, page = partition.url, 1
-        while url:
-            doc, nxt = fetch(url)
+        for page, records in follow(partition.url, fetch):
             fetched_at = _dt.datetime.now(_dt.timezone.utc)
-            for rec in doc.get("data") or []:
+            for rec in records:
                 entries = rec.get("emissions")
                 yield (partition.request_id, page, fetched_at, rec.get("id"), rec.get("iso_code3"),
                        rec.get("country"), rec.get("data_source"), rec.get("sector"), rec.get("gas"),
                        rec.get("unit"),
                        None if entries is None else [(e.get("year"), e.get("value")) for e in entries])
-            url, page = nxt, page + 1
 
 
 class PagedFeedSource(DataSource):

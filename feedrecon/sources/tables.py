@@ -54,6 +54,16 @@ CW_REQUESTS = _schema(
     ("start_year", LongType()), ("end_year", LongType()), ("regions", ArrayType(StringType())),
 )
 
+# Later calls to the paged feed, and the recorded answer to every URL they fetched.
+FEED_CALLS = _schema(
+    ("call_id", LongType()), ("called_at", TimestampType()),
+    ("start_year", LongType()), ("end_year", LongType()), ("regions", ArrayType(StringType())),
+)
+FEED_EXCHANGES = _schema(
+    ("exchange_id", LongType()), ("call_id", LongType()), ("url", StringType()), ("status", LongType()),
+    ("headers", ArrayType(_schema(("name", StringType()), ("value", StringType())))), ("body", StringType()),
+)
+
 COUNTRIES = _schema(("m49_code", LongType()), ("iso_alpha3_code", StringType()),
                     ("country_name", StringType()))
 
@@ -87,6 +97,8 @@ SCHEMAS: dict[str, StructType] = {
     "fao_uploads": FAO_UPLOADS,
     "cw_records": CW_RECORDS,
     "cw_requests": CW_REQUESTS,
+    "feed_calls": FEED_CALLS,
+    "feed_exchanges": FEED_EXCHANGES,
     "countries": COUNTRIES,
     "fao_items": FAO_ITEMS,
     "cw_sectors": CW_SECTORS,

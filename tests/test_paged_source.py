@@ -33,4 +33,4 @@ def test_request_urls_default_to_current_year():
     urls = request_urls("https://example.invalid/api", regions=["CAN", "NPL"],
                         today=datetime.date(2024, 5, 1))
     assert len(urls) == 2 and all("start_year=2024" in u and "end_year=2024" in u for u in urls)
-    assert "regions%5B%5D=NPL" in urls[1]
+    assert urls[1].endswith("data_sources=190&gases=441&start_year=2024&end_year=2024&regions=NPL")
