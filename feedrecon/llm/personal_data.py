@@ -69,7 +69,7 @@ KINDS = {
     "phone": Kind(r"\+[0-9][ ().0-9-]+[0-9]", lambda v: F.length(digits(v)).between(9, 15), 0.6, "phone|tel|call"),
     "iban": Kind(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
                  mod_97, 0.6, "iban|account|bank"),
-    "local_phone": Kind(r"(?<![0-9+.() -])\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4}(?![0-9-])",
+    "local_phone": Kind(r"(?<![0-9+.-])(?<![0-9] )\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4}(?![0-9-])",
                         lambda v: F.lit(True), 0.2, "phone|tel|call|fax|mobile"),
     "social_security": Kind(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
                             lambda v: ~v.rlike("^(000|666|9)|-00-|-0000$"), 0.2, "social|ssn|security"),

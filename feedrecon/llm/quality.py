@@ -81,7 +81,7 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "symbols": lambda t: symbol_count(t) * 10 > _words(t) * 2,
     "capitals": lambda t: F.regexp_count(t, F.lit(r"\p{Lu}")) * 10 > F.regexp_count(t, F.lit(r"\p{L}")) * 4,
     "repeated_lines": lambda t: F.length(F.array_join(F.array_distinct(F.split(t, "\n")), "\n")) * 10 < F.length(t) * 7,
-    "word_length": lambda t: ~(F.length(t) / _words(t)).between(3, 13),
+    "word_length": lambda t: ~F.length(t).between(_words(t) * 3, _words(t) * 13),
 }
 # Decided by the measures above; the rest is the cascade's own.
 BASE_RULES = ("too_short", "repeats_itself")
