@@ -148,7 +148,7 @@ def measure_filter(spark: SparkSession, folder: str) -> DataFrame:
 def level_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded rows of level-1 agriculture and land-use items."""
     feeds = Feeds(spark, folder)
-    rows = feeds.fao_data.join(F.broadcast(feeds.tables.fao_items), "item_code")
+    rows = feeds.fao_data.join(feeds.tables.fao_items, "item_code")
     return level_filter(rows, "ipcc_category_level", 1, "ipcc_category_code",
                         [C.IPCC_AGRICULTURE, C.IPCC_LAND_USE])
 
@@ -206,15 +206,15 @@ def residual_waste(spark, folder):
 def dimension_join(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded megatonne rows with their sector's category (unmapped rows dropped)."""
     feeds = Feeds(spark, folder)
-    return feeds.cw_data.join(F.broadcast(feeds.tables.cw_sectors), "sector")
+    return feeds.cw_data.join(feeds.tables.cw_sectors, "sector")
 
 
 def snowflake_join(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded kilotonne rows to their item and on to the item's category."""
     feeds = Feeds(spark, folder)
     t = feeds.tables
-    return (feeds.fao_data.join(F.broadcast(t.fao_items.drop("item_name")), "item_code")
-            .join(F.broadcast(t.fao_categories), "fao_category_code"))
+    return (feeds.fao_data.join(t.fao_items.drop("item_name"), "item_code")
+            .join(t.fao_categories, "fao_category_code"))
 
 
 def cross_source_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +224,7 @@ def cross_source_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def _cw_level_sums(spark, folder):
     feeds = Feeds(spark, folder)
-    rows = feeds.cw_data.join(F.broadcast(feeds.tables.cw_sectors), "sector")
+    rows = feeds.cw_data.join(feeds.tables.cw_sectors, "sector")
     keys = ["iso_code3", "year", "ipcc_category_code"]
     totals = rows.where(F.col("ipcc_category_level") == 1).select(*keys, F.col("value").alias("total_value"))
     sums = sum_parts(rows.where(F.col("ipcc_category_level") == 2), keys)

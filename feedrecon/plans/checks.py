@@ -4,7 +4,7 @@ Seven roll-up checks compare a reported total with the sum of its parts, two
 checks flag more than one unit label, and a summary counts failing rows. Each
 roll-up aggregates its parts before joining them to the totals, so a total is
 never multiplied by its part count; both sides are keyed by (area or country,
-year, category) and the fixed lookups are broadcast.
+year, category).
 """
 
 from __future__ import annotations
@@ -33,11 +33,11 @@ ROLLUP_CHECKS = ["cw_ipcc_test_1", "cw_ipcc_test_2", "fao_ipcc_test_1", "fao_ipc
 
 
 def _items(fao_data: DataFrame, fao_items: DataFrame) -> DataFrame:
-    return fao_data.join(F.broadcast(fao_items.drop("item_name")), "item_code")
+    return fao_data.join(fao_items.drop("item_name"), "item_code")
 
 
 def _sectors(cw_data: DataFrame, cw_sectors: DataFrame) -> DataFrame:
-    return cw_data.join(F.broadcast(cw_sectors), "sector")
+    return cw_data.join(cw_sectors, "sector")
 
 
 def _iso_codes(countries: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def fao_ipcc_rollup(fao_data: DataFrame, fao_items: DataFrame, ipcc_categories:
     """Level-2 items against their level-1 total per area, year and IPCC
     category, for ``codes`` (all listed categories when None). A total without
     parts fails; areas missing from the country lookup are kept."""
-    listed = F.broadcast(ipcc_categories.select("ipcc_category_code"))
+    listed = ipcc_categories.select("ipcc_category_code")
     rows = _items(fao_data, fao_items)
     if codes is not None:
         rows = rows.where(F.col("ipcc_category_code").isin(list(codes)))
@@ -126,7 +126,7 @@ def fao_ipcc_test_2(fao_data: DataFrame, fao_items: DataFrame, countries: DataFr
 
 
 def _agrifood_items(fao_data: DataFrame, fao_items: DataFrame, fao_categories: DataFrame) -> DataFrame:
-    agrifood = F.broadcast(fao_categories.where(F.col("top_level_category_code") == C.AGRIFOOD_TOP_LEVEL)
+    agrifood = (fao_categories.where(F.col("top_level_category_code") == C.AGRIFOOD_TOP_LEVEL)
                            .select("fao_category_code"))
     return _items(fao_data, fao_items).join(agrifood, "fao_category_code", "left_semi")
 

@@ -7,9 +7,8 @@ Dependency order::
                                                                +-> granular -> aggregated -> comparison -> overview
     fao_data + fao_items + countries -> stg_fao_ipcc_level_1 -+              +-> comparison_granular
 
-Every model is a function of DataFrames returning a lazy DataFrame. The fixed
-classification lookups are broadcast; the country lookup is left to the
-optimizer's size estimate and adaptive execution, since it grows with areas.
+Every model is a function of DataFrames returning a lazy DataFrame. Lookups are
+broadcast where the optimizer or adaptive execution measures them as small.
 """
 
 from __future__ import annotations
@@ -39,14 +38,14 @@ class Inputs:
 
 def stg_cw_ipcc_level_1(cw_data: DataFrame, cw_sectors: DataFrame) -> DataFrame:
     """Loaded megatonne rows whose sector is a level-1 category (exact text)."""
-    level1 = F.broadcast(cw_sectors.where(F.col("ipcc_category_level") == 1)
+    level1 = (cw_sectors.where(F.col("ipcc_category_level") == 1)
                          .select("sector", "ipcc_category_code"))
     return cw_data.join(level1, "sector").select("iso_code3", "year", "ipcc_category_code", "value")
 
 
 def stg_fao_ipcc_level_1(fao_data: DataFrame, fao_items: DataFrame, countries: DataFrame) -> DataFrame:
     """Loaded kilotonne rows of level-1 items, areas as three-letter codes."""
-    level1 = F.broadcast(fao_items.where(F.col("ipcc_category_level") == 1)
+    level1 = (fao_items.where(F.col("ipcc_category_level") == 1)
                          .select("item_code", "ipcc_category_code"))
     areas = countries.select(F.col("m49_code").alias("area_code"), "iso_alpha3_code")
     return (fao_data.join(level1, "item_code").join(areas, "area_code")

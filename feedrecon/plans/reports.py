@@ -67,9 +67,9 @@ def agrifood_share_drilldown(fao_data: DataFrame, fao_items: DataFrame,
     Every row names its parent by a key; one join against the parent values
     of the same area and year fills ``parent_value``.
     """
-    agrifood = F.broadcast(fao_categories.where(F.col("top_level_category_code") == C.AGRIFOOD_TOP_LEVEL)
+    agrifood = (fao_categories.where(F.col("top_level_category_code") == C.AGRIFOOD_TOP_LEVEL)
                            .select("fao_category_code"))
-    items = F.broadcast(fao_items.select("item_code", "fao_category_code", "fao_category_level"))
+    items = fao_items.select("item_code", "fao_category_code", "fao_category_level")
     rows = fao_data.select("area_code", "year", "item_code", "value").join(items, "item_code", "left")
     in_agrifood = rows.join(agrifood, "fao_category_code", "left_semi")
 
@@ -124,7 +124,7 @@ def development_subset(uploads: DataFrame, countries: DataFrame, areas: list[int
         chosen = uploads.sparkSession.createDataFrame([(int(a),) for a in areas], "m49_code long")
     picked = chosen.select(F.col("m49_code").alias("area_code_m49"))
     return (uploads.where(F.col("year").between(first_year, last_year))
-            .join(F.broadcast(picked), "area_code_m49", "left_semi")
+            .join(picked, "area_code_m49", "left_semi")
             .select(*uploads.columns))
 
 
@@ -210,10 +210,10 @@ def dimension_coverage_report(fao_data: DataFrame, cw_data: DataFrame, countries
     frames = [
         counted(fao_data.join(m49, "area_code", "left_anti"), "fao", "area", "area_code"),
         counted(fao_data.join(no_iso, "area_code", "left_semi"), "fao", "area_without_code", "area_code"),
-        counted(fao_data.join(F.broadcast(fao_items.select("item_code")), "item_code", "left_anti"),
+        counted(fao_data.join(fao_items.select("item_code"), "item_code", "left_anti"),
                 "fao", "item", "item_code"),
         counted(cw_data.join(iso, "iso_code3", "left_anti"), "cw", "country", "iso_code3"),
-        counted(cw_data.join(F.broadcast(cw_sectors.select("sector")), "sector", "left_anti"),
+        counted(cw_data.join(cw_sectors.select("sector"), "sector", "left_anti"),
                 "cw", "sector", "sector"),
     ]
     out = frames[0]
