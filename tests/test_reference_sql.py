@@ -8,6 +8,7 @@ from jobs_helpers import feeds
 
 from feedrecon.plans import checks as Q
 from feedrecon.plans import cw, fao
+from feedrecon.plans import details as D
 from feedrecon.plans import models as M
 from feedrecon.plans import reports as R
 
@@ -76,6 +77,12 @@ def cases(f):
                                     raw(R.COUNTRY_YEAR_GAP_REPORT_SQL)),
         "fao_value_revisions": (R.fao_value_revisions(f.fao_staged), raw(R.FAO_VALUE_REVISIONS_SQL)),
         "cw_value_revisions": (R.cw_value_revisions(f.cw_staged), raw(R.CW_VALUE_REVISIONS_SQL)),
+        "comparison_by_level_2": (D.comparison_by_level_2(
+            f.fao_data, f.cw_data, f.tables.countries, f.tables.fao_items, f.tables.cw_sectors),
+            raw(D.COMPARISON_BY_LEVEL_2_SQL)),
+        "emissions_by_gas": (D.emissions_by_gas(f.fao_prepared), D.EMISSIONS_BY_GAS_SQL),
+        "country_lookup_seed": (D.country_lookup_seed(f.tables.fao_uploads, f.tables.cw_records, f.tables.countries),
+                                D.COUNTRY_LOOKUP_SEED_SQL),
         "fao_raw_profile": (R.fao_raw_profile(f.tables.fao_uploads), R.FAO_RAW_PROFILE_SQL),
         "cw_raw_profile": (R.cw_raw_profile(f.tables.cw_records), R.CW_RAW_PROFILE_SQL),
     }
