@@ -19,7 +19,14 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     else:
         linked = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(
             least.select("a", F.col("m").alias("b")))
-    return linked.where("a <> b").distinct()
+    return linked.where("a <> b")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every larger end has one edge only, and is no smaller end."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0").isEmpty()
 
 
 def components(links: DataFrame, name: str = "links") -> DataFrame:
@@ -31,13 +38,8 @@ def components(links: DataFrame, name: str = "links") -> DataFrame:
     """
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .where("a <> b").distinct(), name)
-    state = None
-    while True:
-        edges = stored(_star(_star(edges, larger=True), larger=False), name)
-        found = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == state:
-            break
-        state = found
+    while not _are_stars(edges):
+        edges = stored(_star(_star(edges, larger=True), larger=False).distinct(), name)
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         roots.select("node", F.col("node").alias("component")))
