@@ -15,9 +15,9 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType
 
 from feedrecon.llm.chunks import ChunkTable
@@ -42,21 +42,20 @@ class PieceCodec:
         if (rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix
                 or not rules.escape_whitespaces or any(MARKER in p.piece.lstrip(MARKER) for p in proto.pieces)):
             raise ValueError("the model's pieces or its normalization can cross whitespace markers")
-        self._table = ChunkTable(self._add, self._clear)
-        self._clear()
+        self._listed: list[str] = []  # each word's ids, comma-joined
+        self._texts: list[str] = []  # what they decode to
+        self._table = ChunkTable(self._add, self._cut)
 
-    def _clear(self) -> None:
-        self._ids: list[list[int]] = []
-        self._texts: list[str] = []
-        self._listed: list[str] = []
+    def _cut(self, kept: int) -> None:
+        del self._listed[kept:], self._texts[kept:]
 
     def _add(self, words: list[str]) -> None:
         # The library puts one marker before every text, which is the marker
         # that the split took off the word. It puts none before an empty text.
         ids = [x or [self._model.piece_to_id(MARKER)] for x in self._model.encode(words, num_threads=1)]
-        self._ids += ids
-        self._texts += self._model.decode(ids, num_threads=1)
         self._listed += [",".join(map(str, x)) for x in ids]
+        # Nearly always the word itself, which needs no second copy.
+        self._texts += [w if w == t else t for w, t in zip(words, self._model.decode(ids, num_threads=1))]
 
     def _words(self, text: str) -> list[int]:
         text = text.replace(MARKER, " ")  # the model's own name for a space
@@ -67,9 +66,10 @@ class PieceCodec:
             words = text.split(" ")
         return self._table.numbers(words)
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text; none for null and for the empty text."""
-        return [i for w in self._words(text) for i in self._ids[w]] if text else []
+        listed = ",".join(map(self._listed.__getitem__, self._words(text))) if text else ""
+        return np.fromstring(listed, dtype=np.int32, sep=",")
 
     def digest(self, text: str | None) -> tuple[int, str, str]:
         """(number of ids, SHA-256 of the ids listed with commas, SHA-256 of the decoded text)."""
@@ -100,19 +100,20 @@ def _with_columns(docs: DataFrame, model_file: str, text: str, made: list[tuple[
     """``docs`` with the columns ``made``, which ``values(codec, text)`` gives as a tuple."""
     names = [name for name, _, _ in made]
     kept = [c for c in docs.columns if c not in names]
+    read = kept if text in kept else [*kept, text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = codec(model_file)
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1)
+            texts = batch.column(read.index(text))
             rows = [values(one, texts[i].as_py()) for i in range(batch.num_rows)]
             columns = [pa.array([r[k] for r in rows], kind) for k, (_, kind, _) in enumerate(made)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*kept, *names])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *columns], [*kept, *names])
 
     schema = docs.select(*kept).schema
     for name, _, kind in made:
         schema = schema.add(name, kind)
-    return docs.select(*kept, F.col(text).alias("__text")).mapInArrow(run, schema)
+    return docs.select(*read).mapInArrow(run, schema)
 
 
 def encode_texts(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids") -> DataFrame:

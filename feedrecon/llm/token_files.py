@@ -10,10 +10,12 @@ document columns are delta-encoded.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -31,11 +33,19 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2  # ends every document
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1000
+TEXTS_AT_ONCE = 100
 
 # White space, a space, and white space or the end: there the tokenizer's split
 # pattern takes several characters as one chunk, across single spaces.
 _SPACE_RUN = re.compile(r"\s (?:\s|$)")
 
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+# How byte-level models write bytes as characters: those that Latin-1 prints stand for
+# themselves, and the others, in order, for the characters from U+0100 on.
+_HIDDEN = [b for b in range(256) if not ("!" <= chr(b) <= "~" or "¡" <= chr(b) <= "ÿ" and b != 0xAD)]
+BYTE_ALPHABET = {b: 0x100 + n for n, b in enumerate(_HIDDEN)}
+
 
 class ByteEncoder:
     """Whole texts to ids with a byte-level BPE of the tokenizers library.
@@ -48,43 +58,82 @@ class ByteEncoder:
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
+        from tokenizers.models import BPE
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        # The same model without the library's own cache: words come here once.
+        model = json.loads(self._tokenizer.to_str())["model"]
+        model["merges"] = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        self._tokenizer.model = BPE(cache_capacity=0, **{k: v for k, v in model.items() if v is not None and k != "type"})
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._break = self._whole("\r")  # one id, which no other character gives
-        self._table = ChunkTable(self._add, self._clear)
-        self._clear()
+        self._merge = self._tokenizer.model.tokenize
+        self._marks = {m: self._whole(m).tobytes() for m in ".,"}
+        self._break = self._whole("\r")[0]  # one id, which no other character gives
+        self._ids: list[bytes | None] = []  # of each chunk in the table
+        self._table = ChunkTable(self._add, self._cut)
 
-    def _clear(self) -> None:
-        self._ids: list[bytes] = []
+    def _cut(self, kept: int) -> None:
+        del self._ids[kept:]
 
     def _whole(self, text: str) -> np.ndarray:
         # The fast form leaves out the ids' places in the text.
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
-    def _add(self, words: list[str]) -> None:
-        # One call for all new words, a carriage return between them. A word with
-        # white space inside might join it, and goes alone.
-        plain = ["\r" not in w and w[-1:].strip() != "" for w in words]
-        joined = self._whole("".join(f" {w}\r" for w, p in zip(words, plain) if p))
-        ends = np.flatnonzero(joined == self._break[0])
-        data, at, start = joined.tobytes(), 0, 0
-        for word, one in zip(words, plain):
+    def _add(self, chunks: list[str]) -> None:
+        rest = []  # chunks that need the whole tokenizer, and their places
+        for chunk in chunks:
+            ids = self._short_cut(chunk)
+            if ids is None:
+                rest.append((chunk, len(self._ids)))
+            self._ids.append(ids)
+        # One call for all of these, a carriage return after each. A chunk with one
+        # inside, or with white space before it, goes alone.
+        plain = ["\r" not in c and c[-1:].strip() != "" for c, _ in rest]
+        joined = self._whole("".join([self._text(c) + "\r" for (c, _), p in zip(rest, plain) if p]))
+        data = joined.tobytes()
+        ends = iter((np.flatnonzero(joined == self._break) * 4).tolist())
+        start = 0
+        for (chunk, place), one in zip(rest, plain):
             if one:
-                end = int(ends[at]) * 4
-                self._ids.append(data[start:end])
-                at, start = at + 1, end + 4
+                end = next(ends)
+                self._ids[place] = data[start:end]
+                start = end + 4
             else:
-                self._ids.append(self._whole(" " + word).tobytes())
-
-    def encode(self, text: str | None) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        if _SPACE_RUN.search(text) or any(s in text for s in self._special):
-            return self._whole(text).tobytes()
-        first, *words = text.split(" ")
-        return self._whole(first).tobytes() + b"".join(map(self._ids.__getitem__, self._table.numbers(words)))
+                self._ids[place] = self._whole(self._text(chunk)).tobytes()
+
+    def _short_cut(self, chunk: str) -> bytes | None:
+        """Ids of a word of plain letters, or of a known word and the full stop or comma after it."""
+        if _LETTERS.fullmatch(chunk):
+            # One piece of the split pattern, so the model alone will do.
+            written = (" " + chunk).encode().decode("latin-1").translate(BYTE_ALPHABET)
+            return array("I", [t.id for t in self._merge(written)]).tobytes()
+        if chunk[-1:] in self._marks and chunk[-2:-1].isalpha():
+            number = self._table.number(chunk[:-1])
+            if number is not None and number < len(self._ids) and self._ids[number] is not None:
+                return self._ids[number] + self._marks[chunk[-1]]
+        return None
+
+    @staticmethod
+    def _text(chunk: str) -> str:
+        """A chunk's own text: split words lack their space, a text's first word is marked with one."""
+        return chunk[1:] if chunk[:1] == " " else " " + chunk
+
+    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; none for null."""
+        chunks: list[str] = []
+        parts: list[bytes | tuple[int, int]] = []
+        for text in texts:
+            if not text:
+                parts.append(b"")
+            elif _SPACE_RUN.search(text) or any(s in text for s in self._special):
+                parts.append(self._whole(text).tobytes())
+            else:
+                at = len(chunks)
+                chunks += text.split(" ")
+                chunks[at] = " " + chunks[at]
+                parts.append((at, len(chunks)))
+        numbers, ids = self._table.numbers(chunks), self._ids.__getitem__
+        return [p if isinstance(p, bytes) else b"".join(map(ids, numbers[p[0]:p[1]])) for p in parts]
 
 
 @lru_cache(maxsize=1)
@@ -107,9 +156,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, shard, at = encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for part in range(0, batch.num_rows, PAGE_ROWS):
-                rows = batch.slice(part, PAGE_ROWS)
-                ids = [one.encode(t.as_py()) + end for t in rows.column(1)]
+            for part in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = batch.slice(part, TEXTS_AT_ONCE)
+                ids = [x + end for x in one.encode(rows.column(1).to_pylist())]
                 sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
                 ends = np.cumsum(sizes)
                 tokens = pa.ListArray.from_arrays(
@@ -138,11 +187,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     skips row groups and pages.
     """
     files = spark.read.parquet(path)
-    # One row per shard: the running sum over them is small at any size.
+    # One row per file, at most some thousands at any size of the ids.
     shards = files.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-    return files.join(shards, "shard").select(
+    return files.join(F.broadcast(shards), "shard").select(
         "doc_id", (F.col("offset") + F.col("shard_start")).alias("start"), "n_tokens", "tokens")
 
 
