@@ -27,6 +27,7 @@ MAGIC = b"WARC/1."
 HEADER_END = b"\r\n\r\n"
 RECORD_END = "\r\n\r\n"
 BLOCK_BYTES = 32 << 20
+MOST_TASKS = 50_000  # beyond that, a task reads several blocks
 HEADER_BYTES = 1 << 16  # a first guess at a header's length; longer ones are read on
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -156,21 +157,23 @@ def _records(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa
 
 def read_archives(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """All records of the uncompressed WARC files in ``path``: path, at, headers (names in lower case) and block."""
-    files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "length")
+    files = stored(spark.read.format("binaryFile").load(path).where("length > 0").select("path", "length"), "files")
+    longest, total = files.agg(F.max("length"), F.sum(F.ceil(F.col("length") / block_bytes))).first()
+    # A task per block; the rows that name them are few and small, and would else be put into one.
+    tasks = min(total or 1, MOST_TASKS)
     blocks = files.select("path", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes))).alias("start"))
-    jumps = stored(blocks.repartition("path", "start").mapInArrow(
+    jumps = stored(blocks.repartition(tasks).mapInArrow(
         partial(_exits, block_bytes=block_bytes), "path string, at long, exit long"), "jumps")
 
     # Each round doubles how many blocks a jump crosses and how far the entries reach.
     entries = files.select("path", F.lit(0).cast("long").alias("at"))
-    longest = files.agg(F.max("length")).first()[0] or 0
-    for _ in range((-(-longest // block_bytes) - 1).bit_length()):
+    for _ in range((-(-(longest or 0) // block_bytes) - 1).bit_length()):
         ahead = entries.join(jumps, ["path", "at"]).select("path", F.col("exit").alias("at"))
         entries = stored(entries.union(ahead).distinct(), "entries")
         onward = jumps.select("path", F.col("at").alias("exit"), F.col("exit").alias("further"))
         jumps = stored(jumps.join(onward, ["path", "exit"], "left").select(
             "path", "at", F.coalesce("further", "exit").alias("exit")), "jumps")
-    return entries.repartition("path", "at").mapInArrow(
+    return entries.repartition(tasks).mapInArrow(
         partial(_records, block_bytes=block_bytes), "path string, at long, headers map<string,string>, block binary")
 
 
