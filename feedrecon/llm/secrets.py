@@ -30,7 +30,10 @@ FALSE_DISCOVERY_RATE = 0.05
 BINS = 8  # equal parts of an alphabet: 20 characters put 2.5 into each
 
 DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
-ALPHABETS = {"hex": DIGITS + LOWER[:6], "base32": LOWER.upper() + "234567",
+# The order means nothing to a random string. Where one case makes up the letters, they
+# stand from common to rare, so that words fill the first bins and are told apart.
+COMMON_FIRST = "etaoinshrdlucmfwypgbvkxjqz"
+ALPHABETS = {"hex": DIGITS + LOWER[:6], "base32": COMMON_FIRST + "234567", "base36": COMMON_FIRST + DIGITS,
              "base64": LOWER.upper() + LOWER + DIGITS + "+/"}
 
 
@@ -41,8 +44,10 @@ def _symbols(value: Column) -> Column:
         return F.struct(F.lit(len(ALPHABETS[name])).alias("size"), F.transform(
             chars, lambda c: F.instr(F.lit(ALPHABETS[name]), c) - 1).alias("codes"))
 
+    # All but base64 are written in either case, but not in both at once.
     return (F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), placed("hex", F.lower(value)))
-            .when(value.rlike("^[A-Z2-7]+$"), placed("base32", value))
+            .when(value.rlike("^([a-z2-7]+|[A-Z2-7]+)$"), placed("base32", F.lower(value)))
+            .when(value.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), placed("base36", F.lower(value)))
             .otherwise(placed("base64", F.translate(value, "-_", "+/"))))
 
 
@@ -58,8 +63,10 @@ def randomness(value: Column) -> Column:
         n = F.size(codes).cast("double")
         total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
         in_bin = lambda b: F.size(F.filter(codes, lambda c: F.floor(c * BINS / size) == b))
+        # Bins differ by one character where BINS does not divide the alphabet.
+        due = lambda b: n * (F.ceil((b + 1) * size / BINS) - F.ceil(b * size / BINS)) / size
         chi = total(F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)),
-                                lambda b: F.pow(in_bin(b) - n / BINS, F.lit(2)) * BINS / n))
+                                lambda b: F.pow(in_bin(b) - due(b), F.lit(2)) / due(b)))
         df = BINS - 1
         uniform = _tail((F.cbrt(chi / df) - (1 - 2 / (9 * df))) / (2 / (9 * df)) ** 0.5)
 
