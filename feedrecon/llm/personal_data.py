@@ -20,6 +20,14 @@ from feedrecon.llm.tables import read_table
 THRESHOLD = 0.5
 NEARBY = 0.4  # what a word nearby adds to a score
 
+# Characters of an international account number, by the countries that prescribe them.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
 
 class Kind(NamedTuple):
     """One kind of personal data: what proposes it, confirms it and speaks for it."""
@@ -58,6 +66,20 @@ def mod_97(value: Column) -> Column:
     return F.length(bare).between(15, 34) & (rest == 1)
 
 
+def account_pattern() -> str:
+    """Account numbers of their country's length, in groups of four that a space may part.
+
+    What follows a number, such as a bank code, a currency or a year, is not taken into it.
+    """
+    def rest(length: int) -> str:
+        groups, last = divmod(length - 4, 4)
+        return f"(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (f" ?[A-Z0-9]{{{last}}}" if last else "")
+
+    numbers = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}{rest(length)}"
+                       for length, countries in ACCOUNT_LENGTHS.items())
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{numbers})(?![A-Za-z0-9])"
+
+
 # In listed order. A run of a pattern's first characters is entered at its start
 # only, or where the last match ended: from inside it the same text would follow.
 # That and the possessive repeats keep long runs linear and change no match.
@@ -67,8 +89,7 @@ KINDS = {
     "ip": Kind(r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", octets_fit, 0.6, "address|host|server"),
     "card": Kind(r"[0-9](?:[ -]?[0-9])++", luhn, 0.6, "card|visa|credit|payment"),
     "phone": Kind(r"\+[0-9][ ().0-9-]+[0-9]", lambda v: F.length(digits(v)).between(9, 15), 0.6, "phone|tel|call"),
-    "iban": Kind(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-                 mod_97, 0.6, "iban|account|bank"),
+    "iban": Kind(account_pattern(), mod_97, 0.6, "iban|account|bank"),
     "local_phone": Kind(r"(?<![0-9+.-])(?<![0-9] )\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4}(?![0-9-])",
                         lambda v: F.lit(True), 0.2, "phone|tel|call|fax|mobile"),
     "social_security": Kind(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
