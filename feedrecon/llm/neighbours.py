@@ -31,7 +31,7 @@ BLOCK_ROWS = 4_000  # of a list, compared in one task
 
 COPIES = 4  # lists a vector may be in
 BOUNDARY = 1.08  # how much farther another list's centroid may be
-PROBES = 48  # lists a query may read
+PROBES = 160  # lists a query may read
 RATIO = 1.25  # how much farther their centroids may be
 
 LINKS = 16  # neighbours of a centroid in the graph
