@@ -85,10 +85,14 @@ def to_megatonnes(kt) -> Column:
     return _col(kt) / F.lit(KT_PER_MT)
 
 
+def utc_time(at) -> Column:
+    """An instant's date and time in UTC, whatever the session time zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(at).cast("timestamp_ntz"))
+
+
 def utc_year(at) -> Column:
-    """Calendar year of an instant in UTC, whatever the session time zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(at).cast("timestamp_ntz"))
-    return F.year(wall).cast("long")
+    """Calendar year of an instant in UTC."""
+    return F.year(utc_time(at)).cast("long")
 
 
 def effective_year(year, at) -> Column:

@@ -12,9 +12,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedrecon.plans import checks as Q
-from feedrecon.plans import cw, details, fao, reports
+from feedrecon.plans import cw, details, fao, history, reports
 from feedrecon.plans.models import Inputs, build_models
 from feedrecon.sources.exchanges import fetch_recorded, recorded_records
 from feedrecon.sources.tables import CW_DATA, FAO_DATA, Tables
@@ -289,6 +290,15 @@ def emissions_by_gas(spark: SparkSession, folder: str) -> DataFrame:
     return details.emissions_by_gas(Feeds(spark, folder).fao_prepared)
 
 
+def comparison_as_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The compared totals as they stood at the end of every quarter since the first load."""
+    feeds = Feeds(spark, folder)
+    t = feeds.tables
+    loads = t.fao_uploads.select(F.col("uploaded_at").alias("at")).union(t.cw_requests.select("requested_at"))
+    inputs = Inputs(None, None, t.countries, t.fao_items, t.cw_sectors)
+    return history.comparison_as_published(feeds.fao_staged, feeds.cw_staged, inputs, loads.agg(F.max("at").alias("at")))
+
+
 def country_lookup_seed(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return details.country_lookup_seed(t.fao_uploads, t.cw_records, t.countries)
@@ -342,3 +352,14 @@ def model_build(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(fao_data, cw_data, t.countries, t.fao_items, t.cw_sectors,
                     t.fao_categories, t.ipcc_categories)
     return build_all(wh, inputs)
+
+
+def layered_warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build every table and check view under its name, one schema per layer;
+    returns one row per relation with its row count."""
+    from feedrecon.plans.layers import build_layers
+    feeds = Feeds(spark, folder)
+    t = feeds.tables
+    return build_layers(fresh_warehouse(spark, "layers"), Inputs(
+        fao.collapse_to_facts(feeds.fao_staged), cw.collapse_to_facts(feeds.cw_staged), t.countries, t.fao_items,
+        t.cw_sectors, t.fao_categories, t.ipcc_categories))

@@ -21,6 +21,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from feedrecon.functions.scalars import exact_avg, exact_sum, round_half_away, safe_divide, to_megatonnes
 from feedrecon.operators.windows import add_trends, dense_rank_desc, running_total
+from feedrecon.sinks.catalog import with_relations
 
 
 @dataclass
@@ -209,8 +210,4 @@ def over_raw_tables(sql: str) -> str:
     reads the raw feeds instead, deriving both fact tables first."""
     from feedrecon.plans.cw import CW_DATA_SQL
     from feedrecon.plans.fao import FAO_DATA_SQL
-    head = f"WITH fao_data AS ({FAO_DATA_SQL}), cw_data AS ({CW_DATA_SQL})"
-    body = sql.lstrip()
-    if body[:5].upper() == "WITH ":
-        return f"{head},\n{body[5:]}"
-    return f"{head}\n{body}"
+    return with_relations(sql, {"fao_data": FAO_DATA_SQL, "cw_data": CW_DATA_SQL})

@@ -6,11 +6,10 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from feedrecon import get_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from feedrecon import get_session
     session = get_session("local[4]", 4, extra={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
