@@ -33,7 +33,7 @@ class Kind(NamedTuple):
     """One kind of personal data: what proposes it, confirms it and speaks for it."""
 
     pattern: str
-    valid: Callable[[Column], Column]
+    valid: Callable[[Column], Column] | None
     score: float
     words: str
 
@@ -85,13 +85,13 @@ def account_pattern() -> str:
 # That and the possessive repeats keep long runs linear and change no match.
 KINDS = {
     "email": Kind(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-                  lambda v: F.lit(True), 0.6, "mail|contact|write"),
-    "ip": Kind(r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", octets_fit, 0.6, "address|host|server"),
-    "card": Kind(r"[0-9](?:[ -]?[0-9])++", luhn, 0.6, "card|visa|credit|payment"),
-    "phone": Kind(r"\+[0-9][ ().0-9-]+[0-9]", lambda v: F.length(digits(v)).between(9, 15), 0.6, "phone|tel|call"),
-    "iban": Kind(account_pattern(), mod_97, 0.6, "iban|account|bank"),
+                  None, 0.6, "e?mail|contact|write"),
+    "ip": Kind(r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", octets_fit, 0.6, "address|hosts?|servers?"),
+    "card": Kind(r"[0-9](?:[ -]?[0-9])++", luhn, 0.6, "cards?|visa|credit|payments?"),
+    "phone": Kind(r"\+[0-9][ ().0-9-]+[0-9]", lambda v: F.length(digits(v)).between(9, 15), 0.6, "(?:tele)?phone|tel|call"),
+    "iban": Kind(account_pattern(), mod_97, 0.6, "iban|accounts?|bank"),
     "local_phone": Kind(r"(?<![0-9+.-])(?<![0-9] )\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4}(?![0-9-])",
-                        lambda v: F.lit(True), 0.2, "phone|tel|call|fax|mobile"),
+                        None, 0.2, "(?:tele|cell)?phone|tel|call|fax|mobile"),
     "social_security": Kind(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
                             lambda v: ~v.rlike("^(000|666|9)|-00-|-0000$"), 0.2, "social|ssn|security"),
 }
@@ -101,9 +101,9 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 def personal_spans(text: Column) -> Column:
     """array<struct<kind,start,end,value,score>> by kind in the order of KINDS, then by start."""
     def of(name: str, kind: Kind) -> Column:
-        near = lambda s: F.lower(F.concat_ws(" ", s["before"], s["after"])).rlike(kind.words)
+        near = lambda s: F.lower(F.concat_ws(" ", s["before"], s["after"])).rlike(rf"\b(?:{kind.words})\b")
         scored = F.transform(
-            F.filter(find_spans(text, kind.pattern), lambda s: kind.valid(s["value"])),
+            find_spans(text, kind.pattern, kind.valid),
             lambda s: F.struct(F.lit(name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
                                s["value"].alias("value"),
                                (kind.score + F.when(near(s), NEARBY).otherwise(0.0)).alias("score")))

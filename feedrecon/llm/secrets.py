@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrecon.llm.spans import count_kind, find_spans, let, listed
+from feedrecon.llm.spans import count_kind, find_spans, let, listed, replace_spans, running
 from feedrecon.llm.tables import read_table
 
 ASSIGN = (r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?"
@@ -94,7 +94,19 @@ def _kept(tested: Column) -> Column:
         return let(F.struct(mean.alias("mean"), F.coalesce(limit, F.lit(-1.0)).alias("limit")), lambda m: F.filter(
             c, lambda s: s["p"] * m["mean"] / (s["end"] - s["start"]) > m["limit"]))
 
-    return F.when(F.size(tested) > 0, let(tested, keep)).otherwise(tested)
+    return let(tested, lambda c: F.when(F.size(c) > 0, keep(c)).otherwise(c))
+
+
+def _apart(others: Column, found: Column) -> Column:
+    """The random strings ``others`` that do not overlap a span in ``found``; both as in ``secret_spans``."""
+    def free(every: Column) -> Column:
+        # The last end of those before it, or the start of the next one, tells of an overlap.
+        ends = running(F.transform(every, lambda s: F.when(s["kind"] == "random", 0).otherwise(s["end"])), F.lit(0), F.greatest)
+        follows = lambda s, after: F.coalesce((after["kind"] == "random") | (after["start"] >= s["end"]), F.lit(True))
+        return let(ends, lambda end: F.filter(every, lambda s, i: (s["kind"] == "random") & (end[i] <= s["start"])
+                                              & follows(s, F.get(every, i + 1))))
+
+    return let(others, lambda o: F.when(F.size(o) > 0, let(F.array_sort(F.concat(o, found)), free)).otherwise(o))
 
 
 def secret_spans(text: Column) -> Column:
@@ -109,15 +121,13 @@ def secret_spans(text: Column) -> Column:
             s["end"].alias("end"), F.lit(kind).alias("kind"), p(s).alias("p")))
 
     named = F.concat(
-        of("assign", F.filter(find_spans(text, ASSIGN),
-                              lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 8)),
-        of("access", F.filter(find_spans(text, ACCESS), lambda s: F.length(s["value"]) >= 16)),
+        of("assign", find_spans(text, ASSIGN, lambda v: F.length(F.regexp_extract(v, ASSIGN, 2)) >= 8)),
+        of("access", find_spans(text, ACCESS, lambda v: F.length(v) >= 16)),
         of("hex", find_spans(text, HEX)))
 
     def with_random(found: Column) -> Column:
-        apart = lambda s: ~F.exists(found, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))
-        others = F.filter(find_spans(text, CANDIDATE), lambda s: ~s["value"].rlike("^[0-9_/+-]+$") & apart(s))
-        return F.concat(found, _kept(of("random", others, lambda s: randomness(s["value"]))))
+        others = of("random", find_spans(text, CANDIDATE, lambda v: ~v.rlike("^[0-9_/+-]+$")), lambda s: randomness(s["value"]))
+        return F.concat(found, _kept(_apart(others, found)))
 
     return F.array_sort(let(named, with_random))
 
@@ -133,16 +143,7 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
 
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with each span (in order of start) replaced by its kind in angle brackets."""
-    def step(done: Column, s: Column) -> Column:
-        # A span inside or across the last one leaves no text before it.
-        gap = F.greatest(s["start"] - done["at"], F.lit(0))
-        mark = F.when(s["start"] >= done["at"], F.concat(F.lit("<"), s["kind"], F.lit(">"))).otherwise(F.lit(""))
-        return F.struct(F.greatest(s["end"], done["at"]).alias("at"),
-                        F.concat(done["text"], F.substring(text, done["at"] + 1, gap), mark).alias("text"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    return F.when(F.size(spans) > 0, let(F.aggregate(spans, start, step), lambda d: F.concat(
-        d["text"], F.substring(text, d["at"] + 1, F.length(text))))).otherwise(text)
+    return replace_spans(text, spans, lambda s: F.concat(F.lit("<"), s["kind"], F.lit(">")))
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedrecon.functions.scalars import utc_time
 from feedrecon.llm.tables import preselected, read_table, stored
 from feedrecon.session import shared_dir
 
@@ -29,6 +31,8 @@ RECORD_END = "\r\n\r\n"
 BLOCK_BYTES = 32 << 20
 MOST_TASKS = 50_000  # beyond that, a task reads several blocks
 HEADER_BYTES = 1 << 16  # a first guess at a header's length; longer ones are read on
+PACKED_BYTES, UNPACKED_BYTES = 1 << 16, 1 << 22  # of a compressed record, taken at once
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -46,7 +50,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     Of records with equal payloads, the one with the largest page_id holds the
     payload; the others are revisits that refer to it. A null html is empty, and a
-    null url leaves its header out. Rows that repeat a page_id are all written, each
+    null url leaves its header out. Records are dated by the time of writing. Rows that repeat a page_id are all written, each
     with its payload if it is the largest. Other columns are not read.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn(
@@ -66,8 +70,10 @@ def write_archives(pages: DataFrame, path: str) -> None:
     header = F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", record(F.col("page_id"))),
+        line("WARC-Date", F.date_format(utc_time(F.current_timestamp()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Target-URI", F.regexp_replace("url", r"\s", "%20")),
         F.when(revisit, line("WARC-Refers-To", record(F.col("holder")))),
+        F.when(revisit, line("WARC-Profile", F.lit(SAME_PAYLOAD))),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.lit("Content-Type: application/http; msgtype=response"),
         line("Content-Length", F.octet_length(block)))
@@ -77,7 +83,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
 
 class _Archive:
-    """One file, read by position through a window that moves forward."""
+    """One file, read by position."""
+
+    magic = MAGIC
 
     def __init__(self, path: str):
         from pyarrow.fs import FileSystem
@@ -89,39 +97,101 @@ class _Archive:
     def read(self, start: int, length: int) -> bytes:
         return self._file.read_at(max(0, min(length, self.size - start)), start)
 
-    def header(self, at: int, data: bytes = b"", start: int = 0) -> tuple[dict[str, str], int] | None:
-        """Fields of the header at ``at`` and where its block begins; None if there is no header."""
+    def _header(self, at: int, data: bytes = b"", start: int = 0) -> tuple[dict[str, str], int, int] | None:
+        """Fields of the header at ``at``, where its block begins and ends; None if there is no record."""
         text = data[at - start:at - start + HEADER_BYTES]
         while (end := text.find(HEADER_END)) < 0:
             if at + len(text) >= self.size or not text.startswith(MAGIC[:len(text)]):
                 return None
             text += self.read(at + len(text), HEADER_BYTES + len(text))
-        if not text.startswith(MAGIC):
+        fields = _fields(text[:end])
+        begin = at + end + len(HEADER_END)
+        length = _length(fields) if text.startswith(MAGIC) else None
+        return None if length is None or begin + length > self.size else (fields, begin, begin + length)
+
+    def following(self, at: int, data: bytes, start: int) -> int | None:
+        """The place after the record at ``at``; None if none starts there. ``data`` was read from ``start`` on."""
+        header = self._header(at, data, start)
+        return header and header[2] + len(RECORD_END)
+
+    def record(self, at: int) -> tuple[dict[str, str], bytes, int] | None:
+        """Fields and block of the record at ``at``, and the place after it."""
+        if not (header := self._header(at)):
+            return None
+        fields, begin, end = header
+        return fields, self.read(begin, end - begin), end + len(RECORD_END)
+
+
+class _CompressedArchive(_Archive):
+    """A file with every record compressed by itself, as the format recommends."""
+
+    magic = b"\x1f\x8b\x08"
+
+    def _member(self, at: int) -> Iterator[bytes | int]:
+        """What the compressed member at ``at`` holds, in parts, and then its end; no end if it is none."""
+        member, place = zlib.decompressobj(31), at
+        try:
+            while not member.eof:
+                packed = member.unconsumed_tail or self.read(place, PACKED_BYTES)
+                place += 0 if member.unconsumed_tail else len(packed)
+                if not packed:
+                    return
+                yield member.decompress(packed, UNPACKED_BYTES)
+        except zlib.error:
+            return
+        yield place - len(member.unused_data)
+
+    def following(self, at: int, data: bytes, start: int) -> int | None:
+        first, end = b"", None
+        for end in self._member(at):
+            if isinstance(end, bytes) and len(first) < len(MAGIC):
+                first += end
+                if not first.startswith(MAGIC[:len(first)]):
+                    return None
+        return end if isinstance(end, int) else None
+
+    def record(self, at: int) -> tuple[dict[str, str], bytes, int] | None:
+        parts = list(self._member(at))
+        if not parts or isinstance(parts[-1], bytes):
             return None
-        fields = dict(re.findall(r"^([^:\r\n]+):[ \t]*([^\r\n]*)", text[:end].decode("utf-8", "replace"), re.M))
-        fields = {name.lower(): value for name, value in fields.items()}
-        return (fields, at + end + 4) if fields.get("content-length", "").isdecimal() else None
+        head, _, block = b"".join(parts[:-1]).partition(HEADER_END)
+        fields = _fields(head)
+        length = _length(fields)
+        if length is None or not head.startswith(MAGIC) or len(block) != length + len(RECORD_END):
+            return None
+        return fields, block[:length], parts[-1]
+
+
+def _fields(header: bytes) -> dict[str, str]:
+    """The fields of a record's header, names in lower case."""
+    found = re.findall(r"^([^:\r\n]+):[ \t]*([^\r\n]*)", header.decode("utf-8", "replace"), re.M)
+    return {name.lower(): value.strip() for name, value in found}
+
+
+def _length(fields: dict[str, str]) -> int | None:
+    """The length of a record's block; None if it is no number, or one beyond any file."""
+    written = fields.get("content-length", "")
+    return int(written) if written.isdecimal() and len(written) < 19 else None
 
-    @staticmethod
-    def successor(header: tuple[dict[str, str], int]) -> int:
-        return header[1] + int(header[0]["content-length"]) + len(RECORD_END)
+
+def _open(path: str) -> _Archive:
+    return (_CompressedArchive if path.endswith(".gz") else _Archive)(path)
 
 
 def _exits(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """For every candidate header of a block: the first place outside the block that it leads to."""
     for batch in batches:
         for row in batch.to_pylist():
-            archive = _Archive(row["path"])
+            archive = _open(row["path"])
             start, end = row["start"], min(row["start"] + block_bytes, archive.size)
-            data = archive.read(start, end - start + len(MAGIC))
-            places = [start + m.start() for m in re.finditer(re.escape(MAGIC), data) if start + m.start() < end]
+            data = archive.read(start, end - start + len(archive.magic))
+            places = [start + m.start() for m in re.finditer(re.escape(archive.magic), data) if start + m.start() < end]
             exits: dict[int, int] = {}
             for at in reversed(places):  # successors come first
-                if header := archive.header(at, data, start):
-                    following = archive.successor(header)
-                    # A place in this block that no header stands at ends a false chain.
-                    if following >= end or following in exits:
-                        exits[at] = exits.get(following, following)
+                following = archive.following(at, data, start)
+                # A place in this block that no record stands at ends a false chain.
+                if following is not None and (following >= end or following in exits):
+                    exits[at] = exits.get(following, following)
             yield pa.RecordBatch.from_pydict({
                 "path": pa.array([row["path"]] * len(exits), pa.string()), "at": pa.array(exits, pa.int64()),
                 "exit": pa.array(exits.values(), pa.int64())})
@@ -130,16 +200,15 @@ def _exits(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.R
 def _records(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """The records from each entry to the end of its block."""
     def rows(path: str, at: int) -> Iterator[dict]:
-        archive = _Archive(path)
+        archive = _open(path)
         end = at - at % block_bytes + block_bytes
         while at < min(end, archive.size):
-            header = archive.header(at)
-            if header is None:
+            record = archive.record(at)
+            if record is None:
                 raise ValueError(f"{path} is broken at byte {at}")
-            fields, begin = header
-            yield {"path": path, "at": at, "headers": list(fields.items()),
-                   "block": archive.read(begin, int(fields["content-length"]))}
-            at = archive.successor(header)
+            fields, block, following = record
+            yield {"path": path, "at": at, "headers": list(fields.items()), "block": block}
+            at = following
 
     kind = pa.schema([("path", pa.string()), ("at", pa.int64()), ("headers", pa.map_(pa.string(), pa.string())),
                       ("block", pa.binary())])
@@ -156,7 +225,11 @@ def _records(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa
 
 
 def read_archives(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """All records of the uncompressed WARC files in ``path``: path, at, headers (names in lower case) and block."""
+    """All records of the WARC files in ``path``: path, at, headers (names in lower case) and block.
+
+    Files whose name ends in .gz have each record compressed by itself. Whatever a payload
+    holds, it is no record; a file whose chain of records breaks fails the job.
+    """
     files = stored(spark.read.format("binaryFile").load(path).where("length > 0").select("path", "length"), "files")
     longest, total = files.agg(F.max("length"), F.sum(F.ceil(F.col("length") / block_bytes))).first()
     # A task per block; the rows that name them are few and small, and would else be put into one.
@@ -196,12 +269,18 @@ def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
 
-def archive_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages and return what the archives hold of each: payload, record type and reference."""
+def archived(pages: DataFrame) -> DataFrame:
+    """Write ``pages`` to archives and return what the archives hold of each: payload, record type and reference."""
+    spark = pages.sparkSession
     path = shared_dir(spark, "archives")
-    write_archives(read_table(spark, folder, "pages"), path)
+    write_archives(pages, path)
     page = lambda name: F.regexp_extract(F.col("headers")[name], "<urn:page:(.*)>", 1).cast("long")
     return read_archives(spark, path).select(
         page("warc-record-id").alias("page_id"), "headers", "block", F.col("headers")["warc-type"].alias("record_type"),
         page("warc-refers-to").alias("refers_to")).mapInArrow(
         _payloads, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+
+
+def archive_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What archives of all pages of ``folder`` hold of each."""
+    return archived(read_table(spark, folder, "pages"))

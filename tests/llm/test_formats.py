@@ -1,5 +1,9 @@
 """Round trips of conversations and archives, and the whole pipeline."""
 
+import base64
+import gzip
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,7 +34,7 @@ def test_conversations_read_back(spark):
 @pytest.mark.parametrize("block_bytes", [97, 1000, 1 << 20])
 def test_archives_read_back(spark, block_bytes):
     inner = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
-    html = [None, "", inner * 3, "é漢" * 100, inner, "é漢" * 100, "\r\n\r\n", "WARC/1.1\r\nContent-Length: 9999999\r\n\r\n"]
+    html = [None, "", inner * 3, "é漢" * 100, inner, "é漢" * 100, "\r\n\r\n", *(f"WARC/1.1\r\nContent-Length: {n}\r\n\r\n" for n in (9999999, "9" * 20, "9" * 5000, "x", "\u0663"))]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://example.org/a b{i}", h) for i, h in enumerate(html)],
                                   "page_id long, url string, html string").withColumn("digest", F.lit(1)).repartition(2)
     path = shared_dir(spark, "test_archives")
@@ -47,6 +51,29 @@ def test_archives_read_back(spark, block_bytes):
                      for i, h in enumerate(html)}
 
 
+@pytest.mark.parametrize("block_bytes", [50, 1 << 20])
+def test_compressed_archives_read_back(spark, block_bytes, tmp_path):
+    # Made-up records; the payload of one is itself a compressed record.
+    record = lambda body: b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(body), body)
+    bodies = [b"", b"a" * 5000, gzip.compress(record(b"inner")), bytes(range(256)) * 9, b"\x1f\x8b\x08" * 50]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(record(b)) for b in bodies))
+    (tmp_path / "b.warc").write_bytes(b"".join(map(record, bodies)))
+    found = warc.read_archives(spark, str(tmp_path), block_bytes).orderBy("path", "at").collect()
+    assert [bytes(r["block"]) for r in found] == bodies * 2
+
+
+def test_archive_report_counts_whole_payloads(spark):
+    html = [None, "", "x", "é漢" * 70_000, "x", "\r\n\r\nHTTP/1.1", "x", "WARC/1.1\r\nContent-Length: 1\r\n\r\n"]
+    pages = spark.createDataFrame([(i, None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    last = {h or "": i for i, h in enumerate(html)}
+    due = []
+    for i, h in enumerate(h or "" for h in html):
+        digest = base64.b32encode(hashlib.sha1(h.encode()).digest()).decode()
+        due.append((i, len(h.encode()), digest, *(("response", None) if last[h] == i else ("revisit", last[h]))))
+    assert sorted(map(tuple, warc.archived(pages.repartition(2)).collect())) == due
+    assert warc.archived(pages.where("false")).count() == 0
+
+
 def test_pipeline_stages(spark, odd_docs):
     good = " ".join(f"word{i}" for i in range(80))
     rows = [(1, good, "en", "a", 1), (2, good + " more", "en", "a", 1), (3, good[::-1] + " password=abcdef1234", "en", "b", 1),
