@@ -33,8 +33,9 @@ def components(links: DataFrame, name: str = "links") -> DataFrame:
     """(node, component) of every node in ``links`` (a, b); a component is named by its smallest node.
 
     Large and small stars alternate until every component is one star. The number of
-    rounds grows with the logarithm of the number of nodes, no step holds a component
-    in one task, and each round's links are stored.
+    rounds grows with the logarithm of the number of nodes, and each round's links are
+    stored. Links of one node, two ids each, meet in one join partition, which adaptive
+    execution splits where it is large.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .where("a <> b").distinct(), name)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedrecon.llm.tables import read_table
+from feedrecon.llm.tables import read_table, stored
 from feedrecon.session import shared_dir
 
 WEIGHTS = (5, 2, 1)
@@ -90,14 +90,14 @@ def mix(docs: DataFrame, path: str, weights: Sequence[float] = WEIGHTS, most: fl
     # A multiple of 2^-20, so that whole rates cross exactly as many boundaries.
     shares = shares.withColumn("offset", F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20))
     runs = runs.withColumnsRenamed({"source": "of", "__part": "in_part"})
-    runs = runs.join(shares, F.col("of").eqNullSafe(F.col("source"))).drop("source")
+    # Stored, so that its size is known: with few sources it is broadcast, with very many joined by sorting.
+    runs = stored(runs.join(shares, F.col("of").eqNullSafe(F.col("source"))).drop("source"), "runs")
 
     def crossed(k: Column) -> Column:
         return F.floor(k * F.col("rate") + F.col("offset"))
 
     nth = F.col("earlier") + F.col("__row") - F.col("first")
-    # Runs are at most the tasks plus the sources: small at any size of the rows.
-    return rows.join(F.broadcast(runs), F.col("source").eqNullSafe(F.col("of")) & (F.col("__part") == F.col("in_part"))
+    return rows.join(runs, F.col("source").eqNullSafe(F.col("of")) & (F.col("__part") == F.col("in_part"))
                      ).select(*docs.columns, "source_size", "target", (crossed(nth + 1) - crossed(nth)).alias("copies"))
 
 

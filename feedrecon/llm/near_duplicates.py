@@ -158,7 +158,9 @@ def _compare(clusters: DataFrame) -> DataFrame:
     side = F.when(F.col("block") == F.col("other"), 2).otherwise((F.col("block") > F.col("other")).cast("int"))
     return met.select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                       "doc_id", side.cast("int").alias("side"), "shingles"
-                      ).groupBy("cluster", "low", "high").applyInArrow(_links, "a long, b long")
+                      # Dealt anew, or a join by cluster before this would keep all its pairs in one task.
+                      ).repartition("cluster", "low", "high").groupBy("cluster", "low", "high").applyInArrow(
+                          _links, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -27,7 +27,7 @@ QUERY_STEP = 50
 SAMPLE_ROWS = 20_000  # vectors that the centroids are fitted on
 SAMPLE_PER_LIST = 20
 LIST_ROWS = 500  # aimed at, until the sample allows no more lists
-BLOCK_ROWS = 4_000  # of a list, compared in one task
+BLOCK_ROWS = 4_000  # of a list, compared in one task, and queries of it
 
 COPIES = 4  # lists a vector may be in
 BOUNDARY = 1.08  # how much farther another list's centroid may be
@@ -140,10 +140,13 @@ def _scores(number: int):
             ids = block["vec_id"].to_numpy()
             q, v = (_unit(_matrix(t["embedding"].combine_chunks())) for t in (queries, block))
             for query, row in zip(queries["vec_id"].to_numpy(), q):
-                score = v @ row
                 other = np.flatnonzero(ids != query)
-                best = other[np.lexsort((ids[other], -score[other]))[:number]]
-                found += [(query, ids[b], score[b]) for b in best]
+                about = (v @ row)[other]  # may differ in the last digits between equal vectors
+                if len(other) > number:
+                    other = other[about >= np.partition(about, -number)[-number] - 1e-12]
+                score = (v[other] * row).sum(axis=1)  # in the same order for every vector
+                best = np.lexsort((ids[other], -score))[:number]
+                found += zip([query] * len(best), ids[other[best]], score[best])
         columns = list(zip(*found)) or [[], [], []]
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()),
                          "score": pa.array(columns[2], pa.float64())})
@@ -167,13 +170,19 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, number: int = NEARES
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     centroids = fit_centroids(_unit(_matrix(sample["embedding"].combine_chunks())), rows)
 
+    # Every block of a list's vectors meets every block of its queries.
     postings = stored(_posted(vectors, centroids, COPIES, BOUNDARY), "postings")
-    blocks = postings.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    placed = postings.join(F.broadcast(blocks), "list").withColumn(  # a row per list: SAMPLE_ROWS bounds them
-        "block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int")).drop("blocks")
-    asked = _posted(usable(queries), centroids, PROBES, RATIO).join(F.broadcast(blocks), "list").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
-    found = asked.groupBy("list", "block").cogroup(placed.groupBy("list", "block")).applyInArrow(
+    asked = stored(_posted(usable(queries), centroids, PROBES, RATIO), "asked")
+    parts = F.ceil(F.count("*") / BLOCK_ROWS).cast("int")
+    sizes = postings.groupBy("list").agg(parts.alias("blocks")).join(
+        asked.groupBy("list").agg(parts.alias("turns")), "list")
+    sizes = F.broadcast(sizes)  # a row per list: SAMPLE_ROWS bounds them
+    own = lambda of: F.pmod(F.xxhash64("vec_id"), of).cast("int")
+    every = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+    placed = postings.join(sizes, "list").withColumn("block", own("blocks")).withColumn("turn", every("turns"))
+    asked = asked.join(sizes, "list").withColumn("turn", own("turns")).withColumn("block", every("blocks"))
+    group = ["list", "block", "turn"]
+    found = asked.drop("blocks", "turns").groupBy(*group).cogroup(placed.drop("blocks", "turns").groupBy(*group)).applyInArrow(
         _scores(number), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn(

@@ -122,3 +122,14 @@ def test_nearest_vectors(spark):
     few = df.where("vec_id < 3")
     assert neighbours.nearest_vectors(few, few).count() == 6
     assert neighbours.nearest_vectors(df.where("false"), df.where("false")).count() == 0
+
+
+def test_equal_vectors_tie_by_id(spark):
+    rng = np.random.default_rng(4)
+    points = rng.standard_normal((60, 64)).tolist()
+    rows = [(i, points[i % 60]) for i in range(600)]  # ten copies of each
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(vectors.repartition(5), vectors.where("vec_id >= 540")).collect()
+    for query in range(540, 600):
+        mine = sorted((r["rank"], r["vec_id"]) for r in found if r["query_id"] == query)
+        assert mine == [(k + 1, query % 60 + 60 * k) for k in range(5)]
