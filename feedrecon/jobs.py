@@ -363,3 +363,11 @@ def layered_warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     return build_layers(fresh_warehouse(spark, "layers"), Inputs(
         fao.collapse_to_facts(feeds.fao_staged), cw.collapse_to_facts(feeds.cw_staged), t.countries, t.fao_items,
         t.cw_sectors, t.fao_categories, t.ipcc_categories))
+
+
+def fact_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Store which facts each accepted file and request inserted or changed; returns the log."""
+    from feedrecon.plans.changes import fact_changes, log_changes
+    feeds = Feeds(spark, folder)
+    changes = fact_changes(feeds.fao_staged, feeds.cw_staged, feeds.tables.countries)
+    return log_changes(fresh_warehouse(spark, "fact_change_log"), changes)
