@@ -58,7 +58,7 @@ def emissions_by_gas(prepared: PreparedFiles) -> DataFrame:
 
 def country_lookup_seed(uploads: DataFrame, records: DataFrame, countries: DataFrame) -> DataFrame:
     """Lookup rows for area codes that ``countries`` lacks, proposed from areas of the same name in the other feed."""
-    name = lambda c: F.lower(F.trim(c))
+    name = lambda c: F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))  # all white space, not only blanks
     lines = uploads.where(F.col("area_code_m49").isNotNull()).groupBy(
         F.col("area_code_m49").alias("m49_code"), "area").agg(F.count("*").alias("lines"))
     lines = lines.join(countries.select("m49_code"), "m49_code", "left_anti")
