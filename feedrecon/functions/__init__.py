@@ -5,7 +5,7 @@ from feedrecon.functions.scalars import (
     difference,
     effective_year,
     eq_text,
-    exact,
+    exact_avg,
     exact_difference,
     exact_sum,
     round_half_away,
@@ -19,7 +19,7 @@ __all__ = [
     "difference",
     "effective_year",
     "eq_text",
-    "exact",
+    "exact_avg",
     "exact_difference",
     "exact_sum",
     "round_half_away",

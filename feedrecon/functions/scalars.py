@@ -5,7 +5,7 @@ All are built-in Spark expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Kilotonnes per megatonne.
@@ -16,10 +16,10 @@ KT_PER_MT = 1000.0
 DEFAULT_TOLERANCE = 0.02
 DEFAULT_SCALE = 2
 
-# Amounts carry at most a few decimals, so they are summed and subtracted as
-# decimals: exact, hence independent of the order in which a distributed
-# aggregation meets the rows, and rounded once when turned back into doubles.
-EXACT = "decimal(38,10)"
+# Amounts are added as whole numbers and fractions, two decimals that hold every digit
+# of amounts from 1e-6 up to 1e38: exact, hence independent of the order in which a
+# distributed aggregation meets the rows, and rounded once when turned back into doubles.
+WHOLE, FRACTION = "decimal(38,0)", "decimal(38,22)"
 
 STATUS_OK = "OK"
 STATUS_NOT_OK = "NOT OK"
@@ -29,24 +29,56 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact(x) -> Column:
-    """A double amount as an exact decimal (its shortest decimal form)."""
-    return _col(x).cast(EXACT)
+def _parts(x: Column) -> tuple[Column, Column]:
+    """The whole number and the fraction of an amount; no whole number where decimals cannot hold it."""
+    x = x.cast("double")
+    fraction = x.try_cast(FRACTION) % F.lit(1).cast("decimal(1,0)")
+    return (F.coalesce(x.try_cast("bigint").cast(WHOLE), x.try_cast(WHOLE)),
+            F.coalesce(fraction, F.lit(0)).cast("decimal(28,22)"))
 
 
-def exact_sum(x) -> Column:
-    """Sum of non-null amounts, computed exactly, as a double (NULL when none)."""
-    return F.sum(exact(x)).cast("double")
+def _joined(whole: Column, fraction: Column) -> Column:
+    """Both parts as one decimal; NULL from 1e16 on, where fractions do not show in a double."""
+    return whole.try_cast("decimal(16,0)") + fraction
+
+
+def _totals(x, over: WindowSpec | None) -> tuple[Column, Column]:
+    """Sum of non-null amounts as a decimal, where one can hold it, and as a double."""
+    x = _col(x).cast("double")
+    total = (lambda c: c.over(over)) if over is not None else (lambda c: c)
+    whole, fraction = _parts(x)
+    whole, fraction = total(F.try_sum(whole)), total(F.sum(fraction))
+    within = total(F.max(F.abs(x))) < F.lit(1e38)
+    rounded = F.coalesce(whole.cast("double") + fraction.cast("double"), total(F.sum(x)))
+    return F.when(within, _joined(whole, fraction)), F.when(within, rounded).otherwise(total(F.sum(x)))
+
+
+def exact_sum(x, over: WindowSpec | None = None) -> Column:
+    """Sum of non-null amounts, computed exactly, as a double (NULL when none).
+
+    Amounts or sums of 1e38 and more, infinite ones and NaN are added as doubles.
+    ``over`` makes it a window function.
+    """
+    exact, rounded = _totals(x, over)
+    return F.coalesce(exact.cast("double"), rounded)
 
 
 def exact_avg(x) -> Column:
     """Mean of non-null amounts, computed exactly, as a double (NULL when none)."""
-    return F.avg(exact(x)).cast("double")
+    exact, rounded = _totals(x, None)
+    n = F.nullif(F.count(_col(x)), F.lit(0))
+    mean = exact / n.cast("decimal(19,0)")
+    # A decimal quotient has 21 decimals, too few digits for the smallest means.
+    return F.coalesce(F.when(F.abs(mean) > F.lit(1e-4), mean.cast("double")),
+                      F.coalesce(exact.cast("double"), rounded) / n)
 
 
 def exact_difference(a, b) -> Column:
     """``a - b`` computed exactly, as a double."""
-    return (exact(a) - exact(b)).cast("double")
+    (whole_a, fraction_a), (whole_b, fraction_b) = _parts(_col(a)), _parts(_col(b))
+    whole, fraction = F.try_subtract(whole_a, whole_b), fraction_a - fraction_b
+    return F.coalesce(_joined(whole, fraction).cast("double"), whole.cast("double") + fraction.cast("double"),
+                      _col(a) - _col(b))
 
 
 def difference(a, b) -> Column:
@@ -75,7 +107,7 @@ def status_flag(gap, tolerance: float = DEFAULT_TOLERANCE, scale: int = DEFAULT_
 
     A NULL gap (a missing total or missing parts) is 'NOT OK'.
     """
-    rounded = F.abs(F.round(exact(gap), scale))
+    rounded = F.abs(F.round(_col(gap), scale))
     return F.when(rounded <= F.lit(tolerance), F.lit(STATUS_OK)).otherwise(F.lit(STATUS_NOT_OK))
 
 

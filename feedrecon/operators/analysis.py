@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedrecon.functions.scalars import exact, safe_divide
+from feedrecon.functions.scalars import exact_sum, safe_divide
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, position_col: str = "position") -> DataFrame:
@@ -25,7 +25,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, position_col: str = "p
 def share_of_total(df: DataFrame, value: str, partition: Sequence[str],
                    total_col: str = "total", share_col: str = "share") -> DataFrame:
     """Each row's share of the sum of ``value`` over its partition."""
-    total = F.sum(exact(value)).over(Window.partitionBy(*partition)).cast("double")
+    total = exact_sum(value, over=Window.partitionBy(*partition))
     return (df.withColumn(total_col, total)
             .withColumn(share_col, safe_divide(F.col(value), F.col(total_col))))
 

@@ -12,7 +12,7 @@ from feedrecon.functions.scalars import (
     DEFAULT_TOLERANCE,
     STATUS_NOT_OK,
     STATUS_OK,
-    exact,
+    exact_difference,
     exact_sum,
     status_flag,
 )
@@ -38,10 +38,10 @@ def check_rollup(totals: DataFrame, sums: DataFrame, keys: Sequence[str], how: s
     ``scale`` places.
     """
     joined = totals.join(sums, list(keys), how)
-    gap = exact(total_col) - exact(sum_col)
+    gap = exact_difference(total_col, sum_col)
     if absolute:
         gap = F.abs(gap)
-    return (joined.withColumn(diff_col, F.round(gap, scale).cast("double"))
+    return (joined.withColumn(diff_col, F.round(gap, scale))
             .withColumn("status", status_flag(diff_col, tolerance, scale)))
 
 

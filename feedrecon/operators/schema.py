@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedrecon.functions.scalars import exact_sum
+
 
 def conform(df: DataFrame, schema: StructType, renames: Mapping[str, str] | None = None,
             required: Sequence[str] = ()) -> DataFrame:
@@ -46,5 +48,4 @@ def grouped_sum_zero(df: DataFrame, keys: Sequence[str], value: str = "value",
     """Sum per key where an all-missing group gives 0 and NULL keys are dropped
     (the behaviour of a dataframe library's group sum)."""
     cleaned = df.dropna(subset=list(keys))
-    return cleaned.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.col(value).cast("decimal(38,10)")).cast("double"), F.lit(0.0)).alias(out))
+    return cleaned.groupBy(*keys).agg(F.coalesce(exact_sum(value), F.lit(0.0)).alias(out))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedrecon.functions.scalars import exact
+from feedrecon.functions.scalars import exact_sum
 
 
 def series_window(partition: Sequence[str], order: str) -> WindowSpec:
@@ -21,7 +21,7 @@ def series_window(partition: Sequence[str], order: str) -> WindowSpec:
 def running_total(value: str, partition: Sequence[str], order: str) -> Column:
     """Sum of non-null values over rows with an order value up to this row's
     (RANGE frame: rows sharing the order value are all included)."""
-    return F.sum(exact(value)).over(series_window(partition, order)).cast("double")
+    return exact_sum(value, over=series_window(partition, order))
 
 
 def centered_moving_avg(value: str, partition: Sequence[str], order: str,

@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedrecon.functions.scalars import exact
+from feedrecon.functions.scalars import exact_difference, exact_sum
 from feedrecon.operators.filters import feed_filter
 from feedrecon.operators.upsert import latest_per_key
 from feedrecon.plans import codes as C
@@ -107,7 +107,7 @@ def derive_hierarchy(lines: DataFrame) -> DataFrame:
     children, so no child means no residual row.
     """
     item, element = F.col("item_code"), F.col("element_code")
-    value = exact("value")  # exact decimal sums: the same result in any row order
+    value = F.col("value")
     co2 = element == C.CO2EQ_ELEMENT
     gas = (item == C.FOOD_RETAIL_ITEM) & element.isin(*C.FOOD_RETAIL_GAS_ELEMENTS)
     fgas = (item == C.FOOD_RETAIL_ITEM) & (element == C.FOOD_RETAIL_FGAS_ELEMENT)
@@ -117,26 +117,24 @@ def derive_hierarchy(lines: DataFrame) -> DataFrame:
     read_by_rules = gas | fgas | energy_child | waste_child | (co2 & item.isin(*totals))
 
     def total_of(code: int) -> F.Column:
-        # At most one line per key after collapsing, so the sum is that line's value.
-        return F.sum(F.when(co2 & (item == code), value))
+        # At most one line per key after collapsing, so the largest value is that line's.
+        return F.max(F.when(co2 & (item == code), value))
 
     child = F.struct(F.col("value").alias("value"), F.col("flag").alias("flag"))
+    energy_total = co2 & (item == C.ENERGY_TOTAL_ITEM)
     stats = (lines.where(read_by_rules)
              .groupBy("file_name", "uploaded_at", "area_code_m49", "year")
-             .agg(F.count_if(gas).alias("gas_n"), F.sum(F.when(gas, value)).alias("gas_sum"),
+             .agg(F.count_if(gas).alias("gas_n"), exact_sum(F.when(gas, value)).alias("gas_sum"),
                   F.count_if(energy_child).alias("energy_n"),
-                  F.sum(F.when(energy_child, value)).alias("energy_sum"),
-                  total_of(C.ENERGY_TOTAL_ITEM).alias("energy_total"),
+                  F.count(F.when(energy_total, value)).alias("energy_totals"),
+                  exact_sum(F.when(energy_total, value).when(energy_child | gas, -value)).alias("energy_rest"),
                   total_of(C.INDUSTRY_TOTAL_ITEM).alias("industry_total"),
                   total_of(C.WASTE_TOTAL_ITEM).alias("waste_total"),
                   F.max(F.when(fgas, child)).alias("fgas"),
                   F.max(F.when(waste_child, child)).alias("waste")))
 
     has_gas = F.col("gas_n") > 0
-    zero = F.lit(0).cast("decimal(38,10)")
-    gas_value = F.coalesce(F.col("gas_sum"), zero)
-    children_sum = (F.coalesce(F.col("energy_sum"), zero)
-                    + F.when(has_gas, gas_value).otherwise(zero))
+    gas_value = F.coalesce(F.col("gas_sum"), F.lit(0.0))
     null_flag = F.lit(None).cast("string")
 
     def row(present, code, val, flag):
@@ -146,12 +144,12 @@ def derive_hierarchy(lines: DataFrame) -> DataFrame:
     derived = F.array(
         row(has_gas, C.FOOD_RETAIL_GAS_ITEM, gas_value, null_flag),
         row(has_gas | (F.col("energy_n") > 0), C.ENERGY_RESIDUAL_ITEM,
-            F.col("energy_total") - children_sum, null_flag),
+            F.when(F.col("energy_totals") > 0, F.col("energy_rest")), null_flag),
         row(F.col("fgas").isNotNull(), C.FOOD_RETAIL_FGAS_ITEM, F.col("fgas.value"), F.col("fgas.flag")),
         row(F.col("fgas").isNotNull(), C.INDUSTRY_RESIDUAL_ITEM,
-            F.col("industry_total") - exact("fgas.value"), F.col("fgas.flag")),
+            exact_difference("industry_total", "fgas.value"), F.col("fgas.flag")),
         row(F.col("waste").isNotNull(), C.WASTE_RESIDUAL_ITEM,
-            F.col("waste_total") - exact("waste.value"), F.col("waste.flag")),
+            exact_difference("waste_total", "waste.value"), F.col("waste.flag")),
     )
     return (stats.select("file_name", "uploaded_at", "area_code_m49", "year", F.inline(derived))
             .where("present").drop("present"))

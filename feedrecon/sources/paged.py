@@ -75,6 +75,21 @@ def next_link(headers: Iterable[tuple[str, str]]) -> str | None:
     return None
 
 
+def records_of(url: str, doc) -> list[dict]:
+    """The records a page's document holds."""
+    if not isinstance(doc, dict) or not isinstance(doc.get("data"), list):
+        raise FailedCall(f"no records in the answer to {url}")
+    return doc["data"]
+
+
+def page_records(url: str, body: str | None) -> list[dict]:
+    """The records of a page's body."""
+    try:
+        return records_of(url, json.loads(body or ""))
+    except json.JSONDecodeError as e:
+        raise FailedCall(f"no JSON in the answer to {url}") from e
+
+
 def follow(url: str | None, get: Callable[[str], tuple[dict, str | None]]) -> Iterator[tuple[int, list[dict]]]:
     """Page numbers and records from ``url`` along the next links; ``get`` fetches a page."""
     seen = set()
@@ -83,9 +98,7 @@ def follow(url: str | None, get: Callable[[str], tuple[dict, str | None]]) -> It
             raise FailedCall(f"the links lead back to {url}")
         seen.add(url)
         doc, following = get(url)
-        if not isinstance(doc, dict) or not isinstance(doc.get("data"), list):
-            raise FailedCall(f"no records in the answer to {url}")
-        yield len(seen), doc["data"]
+        yield len(seen), records_of(url, doc)
         url = following
 
 

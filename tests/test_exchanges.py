@@ -1,6 +1,7 @@
 """The paged feed read from recorded exchanges (all made up for the test)."""
 
 import json
+import random
 from datetime import datetime
 
 from feedrecon.sources.exchanges import fetch_recorded, recorded_records
@@ -33,3 +34,32 @@ def test_pages_along_the_links(spark):
         (1, 1, 1), (1, 1, 1), (1, 2, 2)]
     failed = {r["call_id"]: r["failure"] for r in pages.where("failure is not null").collect()}
     assert set(failed) == {2, 4, 5} and "503" in failed[2] and failed[4] == "no first page"
+
+
+def test_long_chains_and_circles(spark):
+    """Chains of every length up to 12 pages, in any row order, and links that lead back."""
+    calls, exchanges, want = [], [], []
+    for n in range(1, 13):
+        calls.append((n, T0, 2020, 2024, None))
+        for p in range(1, n + 1):
+            url = BASE + (FIRST if p == 1 else f"p={p}")
+            exchanges.append((n * 100 + p, n, url, 200, link(f"p={p + 1}") if p < n else None, page(n * 100 + p)))
+            want.append((n, p, n * 100 + p))
+    for call, back in ((20, "p=2"), (21, FIRST), (22, "p=3")):  # to the middle, the first page and the page itself
+        calls.append((call, T0, 2020, 2024, None))
+        exchanges += [(call * 100 + 1, call, BASE + FIRST, 200, link("p=2"), page(1)),
+                      (call * 100 + 2, call, BASE + "p=2", 200, link("p=3"), page(2)),
+                      (call * 100 + 3, call, BASE + "p=3", 200, link(back), page(3))]
+    calls.append((30, T0, 2020, 2024, None))
+    exchanges.append((3001, 30, BASE + FIRST, 200, link("p=2"), page(1)))  # its next page was never answered
+    random.Random(5).shuffle(exchanges)
+    pages = fetch_recorded(spark.createDataFrame(calls, FEED_CALLS), spark.createDataFrame(exchanges, FEED_EXCHANGES))
+    assert sorted((r["call_id"], r["page"], r["id"]) for r in recorded_records(pages).collect()) == want
+    failed = {r["call_id"]: r["failure"] for r in pages.where("failure is not null").collect()}
+    assert set(failed) == {20, 21, 22, 30}
+    assert all("lead back" in failed[c] for c in (20, 21, 22)) and "no answer" in failed[30]
+
+
+def test_no_calls(spark):
+    pages = fetch_recorded(spark.createDataFrame([], FEED_CALLS), spark.createDataFrame([], FEED_EXCHANGES))
+    assert pages.count() == 0
