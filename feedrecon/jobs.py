@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrecon.plans import checks as Q
-from feedrecon.plans import cw, details, fao, history, reports
+from feedrecon.plans import cw, details, fao, history, origins, reports
 from feedrecon.plans.models import Inputs, build_models
 from feedrecon.sources.exchanges import fetch_recorded, recorded_records
 from feedrecon.sources.tables import CW_DATA, FAO_DATA, Tables
@@ -299,6 +299,13 @@ def comparison_as_published(spark: SparkSession, folder: str) -> DataFrame:
     return history.comparison_as_published(feeds.fao_staged, feeds.cw_staged, inputs, loads.agg(F.max("at").alias("at")))
 
 
+def rollup_failure_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """The upload that broke each total which its parts do not match."""
+    feeds = Feeds(spark, folder)
+    t = feeds.tables
+    return origins.rollup_failure_origins(feeds.fao_staged, t.fao_items, t.ipcc_categories, t.countries)
+
+
 def country_lookup_seed(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return details.country_lookup_seed(t.fao_uploads, t.cw_records, t.countries)
@@ -371,3 +378,27 @@ def fact_change_log(spark: SparkSession, folder: str) -> DataFrame:
     feeds = Feeds(spark, folder)
     changes = fact_changes(feeds.fao_staged, feeds.cw_staged, feeds.tables.countries)
     return log_changes(fresh_warehouse(spark, "fact_change_log"), changes)
+
+
+def combined_emissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Both feeds merged into one stored table, each figure with its source."""
+    from feedrecon.plans import combined
+    wh = fresh_warehouse(spark, "combined_emissions")
+    wh.replace("combined_emissions", combined.combined_emissions(Feeds(spark, folder).inputs))
+    return wh.read("combined_emissions")
+
+
+def load_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the lines and records that got their file or request rejected; returns every fault."""
+    from feedrecon.plans.quarantine import quarantine
+    feeds = Feeds(spark, folder)
+    return quarantine(fresh_warehouse(spark, "load_quarantine"), feeds.fao_prepared.lines, feeds.tables.cw_records,
+                      feeds.tables.cw_requests)
+
+
+def load_order_replay(spark: SparkSession, folder: str, seed: int = 1) -> DataFrame:
+    """Both fact tables after their loads arrived in an order drawn from ``seed``, compared with other orders."""
+    from feedrecon.plans import replay
+    feeds = Feeds(spark, folder)
+    requests = cw.prepare_requests(feeds.tables.cw_records, feeds.tables.cw_requests)
+    return replay.load_order_replay(fresh_warehouse(spark, "load_order_replay"), feeds.fao_prepared, requests, seed)
