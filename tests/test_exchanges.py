@@ -2,10 +2,16 @@
 
 import json
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pytest
+
+from feedrecon.plans.ingest import load_calls
+from feedrecon.session import shared_dir
+from feedrecon.sinks import Warehouse
 from feedrecon.sources.exchanges import fetch_recorded, recorded_records
 from feedrecon.sources.tables import FEED_CALLS, FEED_EXCHANGES
+from feedrecon.streaming.ingest import stream_calls
 
 T0 = datetime(2024, 1, 1)
 BASE = "https://example.invalid/v1?"
@@ -60,6 +66,40 @@ def test_long_chains_and_circles(spark):
     assert all("lead back" in failed[c] for c in (20, 21, 22)) and "no answer" in failed[30]
 
 
+def test_call_stream_resumes_and_equals_one_load(spark):
+    """Calls arrive in three files; the stream stops inside the second one and is started again."""
+    calls = [(n, T0 + timedelta(days=n), 2020, 2024, None) for n in range(3)]
+    body = lambda n: json.dumps({"data": [{
+        "id": i, "iso_code3": "CAN", "sector": f"s{n}", "unit": "Mt", "data_source": "Climate Watch", "gas": "All GHG",
+        "emissions": [{"year": 2020, "value": float(n)}]} for i in (1, 10 + n)]})
+    exchanges = spark.createDataFrame(
+        [(n, n, BASE + FIRST, 200 if n != 1 else 500, None, body(n)) for n in range(3)], FEED_EXCHANGES)
+    root = shared_dir(spark, "call_stream_test")
+    landing, checkpoint = f"{root}/calls", f"{root}/checkpoint"
+    streamed, at_once = Warehouse(spark, f"{root}/streamed"), Warehouse(spark, f"{root}/at_once")
+    land = lambda *some: spark.createDataFrame([calls[n] for n in some], FEED_CALLS).coalesce(1).write.mode("append").parquet(landing)
+    land(2)
+    stream_calls(spark, landing, exchanges, streamed, checkpoint)
+    land(0)
+    land(1)
+    upsert = streamed.upsert
+
+    def stopped(*args, **kwargs):
+        upsert(*args, **kwargs)
+        raise RuntimeError("stopped after the rows were stored")
+
+    streamed.upsert = stopped
+    with pytest.raises(Exception, match="stopped"):
+        stream_calls(spark, landing, exchanges, streamed, checkpoint)
+    streamed.upsert = upsert
+    got = stream_calls(spark, landing, exchanges, streamed, checkpoint)
+    all_calls = spark.createDataFrame(calls, FEED_CALLS)
+    want = load_calls(at_once, all_calls, fetch_recorded(all_calls, exchanges))
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert sorted((r["id"], r["sector"], r["value"]) for r in got.collect()) == [(1, "s0", 2.0), (10, "s0", 0.0), (12, "s2", 2.0)]
+    assert [r["call_id"] for r in streamed.read("cw_failed_calls").collect()] == [1]
+
+
 def test_no_calls(spark):
     pages = fetch_recorded(spark.createDataFrame([], FEED_CALLS), spark.createDataFrame([], FEED_EXCHANGES))
     assert pages.count() == 0
