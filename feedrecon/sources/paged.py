@@ -7,8 +7,9 @@ follows its ``next`` links on an executor and yields the records of every
 page, with the page number.
 
 HTTP responses carry the next page in a ``Link: <url>; rel="next"`` header.
-Saved page sets (``file:`` URLs) name the next page in a ``next`` member of
-the document or, failing that, by the ``...page<N>.json`` file naming.
+Saved page sets, on any file system that Arrow opens by URL, name the next page in
+a ``next`` member of the document or, failing that, by the ``...page<N>.json`` file
+naming.
 
 Usage::
 
@@ -23,12 +24,12 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-import os
 import re
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 # Request parameters of the wanted series: data source and gas identifiers.
@@ -104,16 +105,16 @@ def follow(url: str | None, get: Callable[[str], tuple[dict, str | None]]) -> It
 
 def fetch(url: str, timeout: float = 60.0) -> tuple[dict, str | None]:
     """One page: the decoded document and the next page's URL, if any."""
-    if url.startswith("file:"):
-        path = urllib.parse.urlparse(url).path
-        with open(path, encoding="utf-8") as f:
+    if not url.startswith(("http:", "https:")):
+        system, path = FileSystem.from_uri(url)
+        with system.open_input_stream(path) as f:
             doc = json.load(f)
-        nxt = doc.get("next")
-        if nxt is None:
-            m = _PAGE_FILE.search(path)
-            if m:
-                candidate = path[:m.start(1)] + str(int(m.group(1)) + 1) + ".json"
-                nxt = "file://" + candidate if os.path.exists(candidate) else None
+        nxt = doc.get("next") if isinstance(doc, dict) else None
+        m = _PAGE_FILE.search(path)
+        if nxt is None and m:
+            name = f"page{int(m[1]) + 1}.json"
+            if system.get_file_info(path[:m.start()] + name).type != FileType.NotFound:
+                nxt = url[:url.rindex(m[0])] + name
         return doc, nxt
     with urllib.request.urlopen(url, timeout=timeout) as resp:
         doc = json.loads(resp.read().decode("utf-8"))
