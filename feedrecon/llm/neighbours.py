@@ -4,8 +4,10 @@ Method: balanced posting lists. A bounded sample is halved again and again into
 groups of equal size, whose means are the centroids. A vector is posted to its
 nearest centroid and, near a boundary, to others about as near. Centroids are
 searched by walking a graph of their neighbours in memory. A query reads the lists
-whose centroids are within a ratio of the distance to the nearest one. Lists are
-split into blocks of bounded size, so a common vector never fills one task.
+whose centroids are within a ratio of the distance to the nearest one. The number
+of lists grows with the table and those that a query reads with its root only, so the
+share of vectors compared with a query falls. Lists are split into blocks of bounded
+size, so a common vector never fills one task.
 """
 
 from __future__ import annotations
@@ -24,18 +26,20 @@ from feedrecon.llm.tables import read_table, stored
 
 NEAREST = 5
 QUERY_STEP = 50
-SAMPLE_ROWS = 20_000  # vectors that the centroids are fitted on
-SAMPLE_PER_LIST = 20
+SAMPLE_PER_LIST = 20  # vectors that a centroid is fitted on
+SAMPLE_ROWS = 20_000  # at least, where the table has them
+SAMPLE_NUMBERS = 1 << 24  # in the sample's vectors at most: 128 MB, or 8,192 lists of vectors of 64 numbers
 LIST_ROWS = 500  # aimed at, until the sample allows no more lists
 BLOCK_ROWS = 4_000  # of a list, compared in one task, and queries of it
 
 COPIES = 4  # lists a vector may be in
 BOUNDARY = 1.08  # how much farther another list's centroid may be
-PROBES = 160  # lists a query may read
+PROBES = 4  # lists a query may read, times the root of the number of lists
 RATIO = 1.25  # how much farther their centroids may be
 
 LINKS = 16  # neighbours of a centroid in the graph
-BEAM = 64  # centroids kept while walking it
+BEAM = 32  # centroids kept while walking it
+DOORS = 4  # one centroid in so many is a place to start from
 
 
 class Centroids(NamedTuple):
@@ -48,28 +52,38 @@ class Centroids(NamedTuple):
         """Places and distances of about the ``number`` nearest centroids to each unit vector, nearest first."""
         count, beam = len(self.points), min(max(BEAM, number), len(self.points))
         rows = np.arange(len(vectors))[:, None]
-        # Start from centroids spread over the graph; then follow the links of the
-        # nearest ones not yet followed, all vectors in step.
+        # Start from the nearest of some centroids spread over the graph; then follow the
+        # links of the nearest ones not yet followed, all vectors in step.
+        doors = np.arange(0, count, max(1, min(DOORS, count // beam)))
+        far = _distance(vectors @ self.points[doors].T)
+        best = np.argpartition(far, beam - 1, axis=1)[:, :beam]
         seen = np.zeros((len(vectors), count), dtype=bool)
-        best = np.broadcast_to(np.linspace(0, count - 1, beam).astype(int), (len(vectors), beam)).copy()
-        seen[rows, best] = True
-        far = self._far(vectors, best)
+        seen[:, doors] = True
+        far = np.take_along_axis(far, best, axis=1)
+        best = doors[best]
         followed = np.zeros(best.shape, dtype=bool)
         while not followed.all():
             front = np.argsort(np.where(followed, np.inf, far), axis=1)[:, :4]
             followed[rows, front] = True
-            new = self.graph[best[rows, front]].reshape(len(vectors), -1)
-            reached = np.where(seen[rows, new], np.inf, self._far(vectors, new))
+            new = np.sort(self.graph[best[rows, front]].reshape(len(vectors), -1), axis=1)
+            old = seen[rows, new]
+            old[:, 1:] |= new[:, 1:] == new[:, :-1]  # linked to twice
+            reached = np.full(new.shape, np.inf)
+            row, column = np.nonzero(~old)
+            places = new[row, column]
+            reached[row, column] = _distance(np.einsum("nd,nd->n", vectors[row], self.points[places]))
             seen[rows, new] = True
             best, far = np.hstack([best, new]), np.hstack([far, reached])
             followed = np.hstack([followed, np.isinf(reached)])
             keep = np.argsort(far, axis=1, kind="stable")[:, :beam]
             best, far, followed = best[rows, keep], far[rows, keep], followed[rows, keep]
-        return best[:, :number], far[:, :number]
+        order = np.argsort(far, axis=1, kind="stable")[:, :number]
+        return best[rows, order], far[rows, order]
 
-    def _far(self, vectors: np.ndarray, places: np.ndarray) -> np.ndarray:
-        dots = np.einsum("nd,nkd->nk", vectors, self.points[places])
-        return np.sqrt(np.maximum(2 - 2 * dots, 0))
+
+def _distance(dots: np.ndarray) -> np.ndarray:
+    """Of unit vectors with these products."""
+    return np.sqrt(np.maximum(2 - 2 * dots, 0))
 
 
 def _halves(points: np.ndarray, depth: int, rng: np.random.Generator) -> list[np.ndarray]:
@@ -94,11 +108,21 @@ def fit_centroids(sample: np.ndarray, rows: int) -> Centroids:
     points = np.array([g.mean(0) for g in groups])
     points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-12)
     # A link to each of the nearest, and a ring that keeps the graph connected.
-    near = np.argsort(-(points @ points.T), axis=1, kind="stable")[:, 1:LINKS + 1]
+    near = np.vstack([np.argsort(-(some @ points.T), axis=1, kind="stable")[:, 1:LINKS + 1]
+                      for some in np.array_split(points, len(points) // 500 + 1)])
     ring = (np.arange(len(points))[:, None] + 1) % len(points)
     return Centroids(points, np.hstack([near, ring]))
 
 
+def _sample(vectors: DataFrame, rows: int) -> np.ndarray:
+    """Unit vectors to fit centroids on: enough for lists of LIST_ROWS, within SAMPLE_NUMBERS."""
+    length = len(vectors.select("embedding").first()[0])
+    wanted = min(max(SAMPLE_ROWS, rows // LIST_ROWS * SAMPLE_PER_LIST), max(1, SAMPLE_NUMBERS // length))
+    drawn = vectors.where(F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(rows)) < wanted)
+    taken = drawn.dropDuplicates(["vec_id"]).limit(wanted).select("embedding").toArrow()
+    return _unit(_matrix(taken["embedding"].combine_chunks()))
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return values.reshape(len(column), -1)
@@ -165,18 +189,18 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, number: int = NEARES
     """
     vectors = stored(usable(vectors), "vectors")
     rows = vectors.count()
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()
     if rows == 0:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    centroids = fit_centroids(_unit(_matrix(sample["embedding"].combine_chunks())), rows)
+    centroids = fit_centroids(_sample(vectors, rows), rows)
+    probes = math.ceil(PROBES * math.sqrt(len(centroids.points)))
 
     # Every block of a list's vectors meets every block of its queries.
     postings = stored(_posted(vectors, centroids, COPIES, BOUNDARY), "postings")
-    asked = stored(_posted(usable(queries), centroids, PROBES, RATIO), "asked")
+    asked = stored(_posted(usable(queries), centroids, probes, RATIO), "asked")
     parts = F.ceil(F.count("*") / BLOCK_ROWS).cast("int")
     sizes = postings.groupBy("list").agg(parts.alias("blocks")).join(
         asked.groupBy("list").agg(parts.alias("turns")), "list")
-    sizes = F.broadcast(sizes)  # a row per list: SAMPLE_ROWS bounds them
+    sizes = F.broadcast(sizes)  # a row per list: SAMPLE_NUMBERS bounds them
     own = lambda of: F.pmod(F.xxhash64("vec_id"), of).cast("int")
     every = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
     placed = postings.join(sizes, "list").withColumn("block", own("blocks")).withColumn("turn", every("turns"))

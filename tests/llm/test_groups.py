@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,6 +125,31 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest_vectors(df.where("false"), df.where("false")).count() == 0
 
 
+def test_centroid_graph_finds_the_nearest():
+    points = np.random.default_rng(3).standard_normal((40_000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    centroids = neighbours.fit_centroids(points, 512 * neighbours.LIST_ROWS)
+    assert len(centroids.points) == 512
+    places, far = centroids.nearest(points[:400], 20)
+    assert all(len(set(row)) == 20 for row in places.tolist()) and (np.diff(far, axis=1) >= 0).all()
+    exact = np.argsort(-(points[:400] @ centroids.points.T), axis=1)[:, :20]
+    assert sum(len(set(a) & set(b)) for a, b in zip(places.tolist(), exact.tolist())) >= 0.9 * 400 * 20
+
+
+def test_vectors_without_clusters_over_many_lists(spark):
+    count = 130_000  # 256 lists, of which a query reads 64
+    points = np.random.default_rng(6).standard_normal((count, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    lists = pa.FixedSizeListArray.from_arrays(pa.array(points.ravel()), 32).cast(pa.list_(pa.float64()))
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(count), "embedding": lists}))
+    found = neighbours.nearest_vectors(vectors, vectors.where("vec_id % 1000 = 0")).select("query_id", "vec_id").collect()
+    queries = np.arange(0, count, 1000)
+    scores = points[queries] @ points.T
+    scores[np.arange(len(queries)), queries] = -2
+    best = {(int(q), int(v)) for q, row in zip(queries, np.argsort(-scores, axis=1)[:, :5]) for v in row}
+    assert len(found) == len(best) and len(best & set(map(tuple, found))) >= 0.9 * len(best)
+
+
 def test_equal_vectors_tie_by_id(spark):
     rng = np.random.default_rng(4)
     points = rng.standard_normal((60, 64)).tolist()
