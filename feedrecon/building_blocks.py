@@ -134,7 +134,7 @@ def extract_by_key_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_constants(spark: SparkSession, folder: str) -> DataFrame:
     """Derived rows with their unit and note stamped on."""
-    prepared = fao.prepare_files(Tables(spark, folder).fao_uploads)
+    prepared = Feeds(spark, folder).fao_prepared
     return stamp(fao.derive_hierarchy(prepared.accepted()),
                  {"unit": C.DERIVED_UNIT, "note": C.DERIVED_NOTE})
 
@@ -359,7 +359,7 @@ def union_all_labelled(spark, folder):
 
 def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Reported lines and derived rows appended by name, missing columns NULL."""
-    prepared = fao.prepare_files(Tables(spark, folder).fao_uploads)
+    prepared = Feeds(spark, folder).fao_prepared
     reported = prepared.accepted().where(F.col("element_code") == C.CO2EQ_ELEMENT).select(
         "file_name", "area_code_m49", "item_code", "year", "unit", "value", "flag", "note")
     derived = fao.derive_hierarchy(prepared.accepted()).drop("uploaded_at")

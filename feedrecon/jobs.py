@@ -24,9 +24,10 @@ from feedrecon.sources.tables import CW_DATA, FAO_DATA, Tables
 class Feeds:
     """Raw tables of one folder and everything derived from them, built lazily.
 
-    Distinct upload lines and the two fact tables are computed once and written to a
-    fresh folder under the shared checkpoint folder; everything else reads them back.
-    So a job scans and shuffles the raw feed once, however often its plan uses it.
+    The decision on every upload file, the few lines that may be repeated, and the two
+    fact tables are computed once and written to a fresh folder under the shared
+    checkpoint folder; everything else reads them back. The raw lines are scanned again
+    where a plan needs them, but never copied or shuffled whole.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -43,7 +44,7 @@ class Feeds:
 
     @cached_property
     def fao_prepared(self) -> fao.PreparedFiles:
-        return fao.judge_files(self._stored("fao_lines", fao.distinct_lines(self.tables.fao_uploads)))
+        return fao.prepare_files(self.tables.fao_uploads, self._stored)
 
     @cached_property
     def fao_staged(self) -> DataFrame:
@@ -83,7 +84,8 @@ def fao_file_transform(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fao_upload_report(spark: SparkSession, folder: str) -> DataFrame:
-    return fao.upload_report(Tables(spark, folder).fao_uploads)
+    feeds = Feeds(spark, folder)
+    return fao.upload_report(feeds.tables.fao_uploads, feeds.fao_prepared)
 
 
 def cw_request_transform(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,7 +394,7 @@ def load_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Store the lines and records that got their file or request rejected; returns every fault."""
     from feedrecon.plans.quarantine import quarantine
     feeds = Feeds(spark, folder)
-    return quarantine(fresh_warehouse(spark, "load_quarantine"), feeds.fao_prepared.lines, feeds.tables.cw_records,
+    return quarantine(fresh_warehouse(spark, "load_quarantine"), feeds.fao_prepared.suspects, feeds.tables.cw_records,
                       feeds.tables.cw_requests)
 
 

@@ -22,7 +22,10 @@ of all lines; per-file decisions are map-side combined counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +37,7 @@ from feedrecon.plans import codes as C
 
 FILE_KEY = ["file_name", "uploaded_at"]
 LINE_KEY = FILE_KEY + ["area_code_m49", "item_code", "element_code", "year"]
+SERIES_KEY = FILE_KEY + ["area_code_m49", "item_code", "element_code", "span"]
 LINE_PAYLOAD = ["domain_code", "domain", "area", "element", "item", "year_code", "source_code",
                 "source", "unit", "value", "flag", "flag_description", "note"]
 REQUIRED = ["area_code_m49", "item_code", "year"]
@@ -55,47 +59,68 @@ class PreparedFiles:
 
     lines: DataFrame      # LINE_KEY + LINE_PAYLOAD, exact repeats removed
     decisions: DataFrame   # file_name, uploaded_at, missing, conflict, status, reason
+    suspects: DataFrame    # those of the lines among which all faulty ones are
 
     def accepted(self) -> DataFrame:
         ok = self.decisions.where(F.col("status") == C.STATUS_LOADED).select("file_name")
         return self.lines.join(ok, "file_name", "left_semi")
 
 
-def distinct_lines(uploads: DataFrame) -> DataFrame:
-    """Kept lines, exact repeats removed."""
-    return kept_lines(uploads).select(*LINE_KEY, *LINE_PAYLOAD).dropDuplicates()
+def suspect_series(lines: DataFrame) -> DataFrame:
+    """Series of ``lines`` that hold a year twice or lack a required field, by spans of 64 years.
+
+    The years of a span are the bits of one number. So a task hands on one row for all
+    its lines of a series, and a year that occurs twice shows as more lines than bits.
+    """
+    years = F.bit_or(F.expr("shiftleft(1L, cast(year & 63 as int))"))
+    lacking = reduce(or_, (F.col(c).isNull() for c in ("area_code_m49", "item_code", "span")))
+    return (lines.withColumn("span", F.shiftright("year", 6)).groupBy(*SERIES_KEY)
+            .agg(F.count("*").alias("n"), F.bit_count(years).alias("years"))
+            .where(lacking | (F.col("n") > F.col("years"))).select(*SERIES_KEY))
+
+
+def _by_series(lines: DataFrame, series: DataFrame, how: str) -> DataFrame:
+    """The lines that belong to one of ``series`` (left_semi) or to none (left_anti)."""
+    same = reduce(and_, (F.col(f"line.{c}").eqNullSafe(F.col(f"series.{c}")) for c in SERIES_KEY))
+    return lines.withColumn("span", F.shiftright("year", 6)).alias("line").join(series.alias("series"), same, how).drop("span")
 
 
-def prepare_files(uploads: DataFrame) -> PreparedFiles:
+def prepare_files(uploads: DataFrame, store: Callable[[str, DataFrame], DataFrame] | None = None) -> PreparedFiles:
     """Remove exact repeats, find keys with two different lines and judge every file.
 
-    Exact repeats go with one hash aggregation over whole lines, which
-    combines copies before the shuffle, so a line copied many times costs no
-    more than one. A key with two different lines is then a key counted
-    twice among the distinct lines: a second, narrow aggregation over the key
-    columns only. Both decision inputs shrink to one row per file before they
-    meet, so no step holds a whole file in one task.
+    A single file's lines are compared as they are. For a backlog, ``store`` writes a
+    table under a name and returns it as read back. Then only the lines of suspect
+    series are shuffled and compared; all others, usually nearly all, stay in the raw
+    table and are read from there by whoever needs them. What is stored is small and
+    of known size, so that joins with it need no shuffle either.
+    """
+    kept = kept_lines(uploads).select(*LINE_KEY, *LINE_PAYLOAD)
+    if store is None:
+        lines = kept.dropDuplicates()
+        return PreparedFiles(lines, judge_files(lines, lines), lines)
+    series = store("fao_suspect_series", suspect_series(kept))
+    suspects = store("fao_suspect_lines", _by_series(kept, series, "left_semi").dropDuplicates())
+    lines = _by_series(kept, series, "left_anti").unionByName(suspects)
+    return PreparedFiles(lines, store("fao_decisions", judge_files(kept, suspects)), suspects)
+
+
+def judge_files(lines: DataFrame, suspects: DataFrame) -> DataFrame:
+    """A decision on every file of ``lines``; ``suspects`` are distinct and hold all faulty lines.
+
+    A key with two different lines is a key counted twice. Everything shrinks to one
+    row per file before it meets, so no step holds a whole file in one task.
     """
-    return judge_files(distinct_lines(uploads))
-
-
-def judge_files(lines: DataFrame) -> PreparedFiles:
-    """Decide on every file from its distinct lines."""
-    conflicts = (lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-                 .select(*FILE_KEY).distinct().withColumn("conflict", F.lit(True)))
-    missing = F.lit(False)
-    for c in REQUIRED:
-        missing = missing | F.col(c).isNull()
-    decisions = (lines.groupBy(*FILE_KEY).agg(F.max(missing).alias("missing"))
-                .join(conflicts, FILE_KEY, "left")
-                .withColumn("conflict", F.coalesce("conflict", F.lit(False)))
-                .withColumns({
-                    "status": F.when(F.col("missing") | F.col("conflict"), F.lit(C.STATUS_REJECTED))
-                    .otherwise(F.lit(C.STATUS_LOADED)),
-                    "reason": F.when(F.col("missing"), F.lit(C.REASON_MISSING))
-                    .when(F.col("conflict"), F.lit(C.REASON_REPEATED)),
-                }))
-    return PreparedFiles(lines, decisions)
+    missing = reduce(or_, (F.col(c).isNull() for c in REQUIRED))
+    faults = (suspects.groupBy(*LINE_KEY).agg(F.count("*").alias("n")).groupBy(*FILE_KEY)
+              .agg(F.max(missing).alias("missing"), F.max(F.col("n") > 1).alias("conflict")))
+    return (lines.select(*FILE_KEY).distinct().join(faults, FILE_KEY, "left")
+            .withColumns({c: F.coalesce(c, F.lit(False)) for c in ("missing", "conflict")})
+            .withColumns({
+                "status": F.when(F.col("missing") | F.col("conflict"), F.lit(C.STATUS_REJECTED))
+                .otherwise(F.lit(C.STATUS_LOADED)),
+                "reason": F.when(F.col("missing"), F.lit(C.REASON_MISSING))
+                .when(F.col("conflict"), F.lit(C.REASON_REPEATED)),
+            }))
 
 
 def derive_hierarchy(lines: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """The kilotonne feed's per-file transform: filters, derived rows, rejection."""
 
 from datetime import datetime
+from functools import reduce
 
 import pytest
 from builders import upload_lines
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedrecon.plans import fao
@@ -132,3 +134,26 @@ def test_residual_law_on_real_files(spark, data_dir):
     ).where(F.col("total").isNotNull() & F.col("residual").isNotNull())
     bad = energy.where(F.abs(F.col("residual") + F.col("parts") - F.col("total")) > 1e-6).count()
     assert energy.count() > 0 and bad == 0 and children
+
+
+def test_backlog_compares_only_suspect_lines_and_judges_alike(spark, tmp_path):
+    from feedrecon.sinks import Warehouse
+    wh = Warehouse(spark, str(tmp_path))
+
+    def store(name, df):
+        wh.replace(name, df)
+        return wh.read(name, df.schema)
+
+    line = lambda year, value=1.0, **other: {"item_code": 6821, "element_code": 723113, "year": year, "value": value, **other}
+    years = [line(y) for y in (-1, 0, 63, 64, 1999, 2020)]
+    files = {"plain.csv": years, "copied.csv": years + years[:2], "unlike.csv": years + [line(64, 2.0)],
+             "noted.csv": years + [line(1999, note="other")], "gap.csv": years + [line(None)],
+             "no_element.csv": [line(2020, element_code=None), line(2020, 3.0, element_code=None)]}
+    uploads = reduce(DataFrame.unionByName, [upload_lines(spark, lines, file_name=name) for name, lines in files.items()])
+    rows = lambda df: sorted(map(repr, df.select(*sorted(df.columns)).collect()))
+    single, backlog = fao.prepare_files(uploads), fao.prepare_files(uploads, store)
+    assert rows(backlog.lines) == rows(single.lines) and rows(backlog.decisions) == rows(single.decisions)
+    assert {r["file_name"] for r in backlog.decisions.where("status = 'loaded'").collect()} == {"plain.csv", "copied.csv"}
+    assert rows(fao.staged_rows(backlog)) == rows(fao.staged_rows(single))
+    # Nothing of a file without repeats is stored or compared.
+    assert "plain.csv" not in {r["file_name"] for r in backlog.suspects.collect()}
