@@ -84,3 +84,15 @@ def test_default_year_is_utc_in_any_session_zone(spark):
         assert [r["year"] for r in cw.request_transform(recs, reqs).collect()] == [2023]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_load_report_counts_all_sources_in_one_grouping(spark):
+    recs = records(spark, [{"request_id": 1, "emissions": [(2020, 1.0), (1999, 2.0)]}]).localCheckpoint()
+    reqs = requests(spark, [(n, datetime(2024, 5, 1), 2020, 2020) for n in (1, 2)]).localCheckpoint()
+    prepared = cw.prepare_requests(recs, reqs)
+    prepared = cw.PreparedRequests(prepared.rows.localCheckpoint(), prepared.decisions.localCheckpoint())
+    report = cw.request_report(recs, reqs, prepared, cw.staged_rows(prepared).localCheckpoint())
+    # The ranges meet the records and the counts, and nothing else is joined.
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Join") == 2
+    found = {r["request_id"]: (r["records"], r["kept_records"], r["staged_rows"], r["out_of_range_entries"]) for r in report.collect()}
+    assert found == {1: (1, 1, 1, 1), 2: (0, 0, 0, 0)}
