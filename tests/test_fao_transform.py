@@ -157,3 +157,15 @@ def test_backlog_compares_only_suspect_lines_and_judges_alike(spark, tmp_path):
     assert rows(fao.staged_rows(backlog)) == rows(fao.staged_rows(single))
     # Nothing of a file without repeats is stored or compared.
     assert "plain.csv" not in {r["file_name"] for r in backlog.suspects.collect()}
+
+
+def test_load_report_counts_all_sources_in_one_grouping(spark):
+    same_name = upload_lines(spark, [(6821, 723113, 5.0)], file_name="a.csv", uploaded_at=datetime(2025, 1, 1))
+    uploads = upload_lines(spark, [(6821, 723113, 1.0), (6815, 723113, 2.0)], file_name="a.csv").union(same_name).localCheckpoint()
+    prepared = fao.prepare_files(uploads)
+    prepared = fao.PreparedFiles(prepared.lines.localCheckpoint(), prepared.decisions.localCheckpoint(), prepared.suspects)
+    report = fao.upload_report(uploads, prepared, fao.staged_rows(prepared).localCheckpoint())
+    assert "Join" not in report._jdf.queryExecution().optimizedPlan().toString()
+    # Rows are staged by name, whenever the file was uploaded.
+    staged = fao.staged_rows(prepared).count()
+    assert sorted((r["lines"], r["kept_lines"], r["staged_rows"]) for r in report.collect()) == [(1, 1, staged), (2, 2, staged)]
