@@ -38,11 +38,14 @@ from feedrecon.plans import codes as C
 
 FILE_KEY = ["file_name", "uploaded_at"]
 LINE_KEY = FILE_KEY + ["area_code_m49", "item_code", "element_code", "year"]
-SERIES_KEY = FILE_KEY + ["area_code_m49", "item_code", "element_code", "span"]
 LINE_PAYLOAD = ["domain_code", "domain", "area", "element", "item", "year_code", "source_code",
                 "source", "unit", "value", "flag", "flag_description", "note"]
 REQUIRED = ["area_code_m49", "item_code", "year"]
 
+# Up to this many suspect series, some 200 MB in memory, are sent to every executor.
+# Beyond, the optimizer chooses, which may shuffle all lines.
+BROADCAST_SERIES = 4_000_000
+
 FACT_KEY = ["area_code", "item_code", "year"]
 FACT_VALUES = ["unit", "value", "flag", "note", "upload_timestamp_utc"]
 STAGED_COLUMNS = ["file_name", "area_code", "item_code", "year", "unit", "value", "flag", "note",
@@ -67,23 +70,30 @@ class PreparedFiles:
         return self.lines.join(ok, "file_name", "left_semi")
 
 
+def _series() -> F.Column:
+    """A line's series (file, area, item, element and a span of 64 years) as one number.
+
+    Two series may share a number. Their lines are then compared together, which changes no result.
+    """
+    return F.xxhash64(*FILE_KEY, "area_code_m49", "item_code", "element_code", F.shiftright("year", 6))
+
+
 def suspect_series(lines: DataFrame) -> DataFrame:
-    """Series of ``lines`` that hold a year twice or lack a required field, by spans of 64 years.
+    """Series of ``lines`` that hold a year twice or lack a required field.
 
-    The years of a span are the bits of one number. So a task hands on one row for all
-    its lines of a series, and a year that occurs twice shows as more lines than bits.
+    The years of a span are the bits of one number, so a task hands on one row for all
+    its lines of a series. A year that occurs twice, or a line that lacks a field and so
+    sets no bit, shows as more lines than bits.
     """
-    years = F.bit_or(F.expr("shiftleft(1L, cast(year & 63 as int))"))
-    lacking = reduce(or_, (F.col(c).isNull() for c in ("area_code_m49", "item_code", "span")))
-    return (lines.withColumn("span", F.shiftright("year", 6)).groupBy(*SERIES_KEY)
-            .agg(F.count("*").alias("n"), F.bit_count(years).alias("years"))
-            .where(lacking | (F.col("n") > F.col("years"))).select(*SERIES_KEY))
+    complete = reduce(and_, (F.col(c).isNotNull() for c in REQUIRED))
+    year = F.when(complete, F.expr("shiftleft(1L, cast(year & 63 as int))")).otherwise(F.lit(0).cast("long"))
+    return (lines.groupBy(_series().alias("series")).agg(F.count("*").alias("n"), F.bit_or(year).alias("years"))
+            .where(F.col("n") > F.bit_count("years")).select("series"))
 
 
 def _by_series(lines: DataFrame, series: DataFrame, how: str) -> DataFrame:
     """The lines that belong to one of ``series`` (left_semi) or to none (left_anti)."""
-    same = reduce(and_, (F.col(f"line.{c}").eqNullSafe(F.col(f"series.{c}")) for c in SERIES_KEY))
-    return lines.withColumn("span", F.shiftright("year", 6)).alias("line").join(series.alias("series"), same, how).drop("span")
+    return lines.withColumn("series", _series()).join(series, "series", how).drop("series")
 
 
 def prepare_files(uploads: DataFrame, store: Callable[[str, DataFrame], DataFrame] | None = None) -> PreparedFiles:
@@ -100,6 +110,8 @@ def prepare_files(uploads: DataFrame, store: Callable[[str, DataFrame], DataFram
         lines = kept.dropDuplicates()
         return PreparedFiles(lines, judge_files(lines, lines), lines)
     series = store("fao_suspect_series", suspect_series(kept))
+    if series.count() <= BROADCAST_SERIES:
+        series = F.broadcast(series)
     suspects = store("fao_suspect_lines", _by_series(kept, series, "left_semi").dropDuplicates())
     lines = _by_series(kept, series, "left_anti").unionByName(suspects)
     return PreparedFiles(lines, store("fao_decisions", judge_files(kept, suspects)), suspects)
@@ -186,7 +198,8 @@ def derive_hierarchy(lines: DataFrame) -> DataFrame:
     """
     read_by_rules, stats, derived = _hierarchy_rules()
     keys = [*FILE_KEY, "area_code_m49", "year"]
-    return (lines.where(read_by_rules).groupBy(*keys).agg(*stats)
+    # Numbers first: grouping sorts the lines, and files' names are slow to compare.
+    return (lines.where(read_by_rules).groupBy("area_code_m49", "year", *FILE_KEY).agg(*stats)
             .select(*keys, F.inline(derived)).where("present").drop("present"))
 
 

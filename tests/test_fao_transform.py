@@ -136,14 +136,18 @@ def test_residual_law_on_real_files(spark, data_dir):
     assert energy.count() > 0 and bad == 0 and children
 
 
-def test_backlog_compares_only_suspect_lines_and_judges_alike(spark, tmp_path):
+def _store_in(spark, folder):
     from feedrecon.sinks import Warehouse
-    wh = Warehouse(spark, str(tmp_path))
+    wh = Warehouse(spark, str(folder))
 
     def store(name, df):
         wh.replace(name, df)
         return wh.read(name, df.schema)
+    return store
+
 
+def test_backlog_compares_only_suspect_lines_and_judges_alike(spark, tmp_path):
+    store = _store_in(spark, tmp_path)
     line = lambda year, value=1.0, **other: {"item_code": 6821, "element_code": 723113, "year": year, "value": value, **other}
     years = [line(y) for y in (-1, 0, 63, 64, 1999, 2020)]
     files = {"plain.csv": years, "copied.csv": years + years[:2], "unlike.csv": years + [line(64, 2.0)],
@@ -159,6 +163,29 @@ def test_backlog_compares_only_suspect_lines_and_judges_alike(spark, tmp_path):
     assert "plain.csv" not in {r["file_name"] for r in backlog.suspects.collect()}
 
 
+def test_many_suspect_series_do_not_shuffle_all_lines(spark, tmp_path):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1b")  # any table is too large for the optimizer to broadcast by itself
+    try:
+        prepared = fao.prepare_files(upload_lines(spark, G1 + G1[:2]), _store_in(spark, tmp_path))
+        plan = prepared.lines._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set(limit, before)
+
+
+def test_series_that_share_a_number_change_no_result(spark, tmp_path, monkeypatch):
+    other = upload_lines(spark, G1 + G1[:2], file_name="copied.csv")
+    faulty = upload_lines(spark, [(6821, 723113, 1.0), (6821, 723113, 2.0)], file_name="faulty.csv")
+    uploads = upload_lines(spark, G1, file_name="plain.csv").union(other).union(faulty)
+    rows = lambda df: sorted(map(repr, df.select(*sorted(df.columns)).collect()))
+    single = fao.prepare_files(uploads)
+    monkeypatch.setattr(fao, "_series", lambda: F.lit(1).cast("long"))
+    backlog = fao.prepare_files(uploads, _store_in(spark, tmp_path))
+    assert rows(backlog.lines) == rows(single.lines) and rows(backlog.decisions) == rows(single.decisions)
+
+
 def test_load_report_counts_all_sources_in_one_grouping(spark):
     same_name = upload_lines(spark, [(6821, 723113, 5.0)], file_name="a.csv", uploaded_at=datetime(2025, 1, 1))
     uploads = upload_lines(spark, [(6821, 723113, 1.0), (6815, 723113, 2.0)], file_name="a.csv").union(same_name).localCheckpoint()
