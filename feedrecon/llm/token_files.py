@@ -14,7 +14,6 @@ import json
 import os
 import re
 import zlib
-from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedrecon.llm.chunks import ChunkTable
+from feedrecon.llm import chunks as tables
 from feedrecon.llm.tables import read_table
 from feedrecon.session import shared_dir
 
@@ -39,12 +38,12 @@ TEXTS_AT_ONCE = 100
 # pattern takes several characters as one chunk, across single spaces.
 _SPACE_RUN = re.compile(r"\s (?:\s|$)")
 
-_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# A word of plain letters and the marks after it, which the split pattern takes as two pieces.
+# An apostrophe may begin a piece of its own.
+_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]{0,20})")
 
-# How byte-level models write bytes as characters: those that Latin-1 prints stand for
-# themselves, and the others, in order, for the characters from U+0100 on.
-_HIDDEN = [b for b in range(256) if not ("!" <= chr(b) <= "~" or "¡" <= chr(b) <= "ÿ" and b != 0xAD)]
-BYTE_ALPHABET = {b: 0x100 + n for n, b in enumerate(_HIDDEN)}
+# How byte-level models write a space.
+SPACE = "Ġ"
 
 
 class ByteEncoder:
@@ -66,11 +65,14 @@ class ByteEncoder:
         model["merges"] = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         self._tokenizer.model = BPE(cache_capacity=0, **{k: v for k, v in model.items() if v is not None and k != "type"})
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._merge = self._tokenizer.model.tokenize
-        self._marks = {m: self._whole(m).tobytes() for m in ".,"}
+        vocabulary = self._tokenizer.get_vocab()
+        self._starts = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # ids that begin with a space
+        self._starts[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+        self._marks = lru_cache(maxsize=10_000)(lambda marks: self._whole(marks).tobytes())
         self._break = self._whole("\r")[0]  # one id, which no other character gives
         self._ids: list[bytes | None] = []  # of each chunk in the table
-        self._table = ChunkTable(self._add, self._cut)
+        # A word's ids are short here, so the table may hold more words than others do.
+        self._table = tables.ChunkTable(self._add, self._cut, 2 * tables.TABLE_CHARS)
 
     def _cut(self, kept: int) -> None:
         del self._ids[kept:]
@@ -80,20 +82,21 @@ class ByteEncoder:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def _add(self, chunks: list[str]) -> None:
-        rest = []  # chunks that need the whole tokenizer, and their places
-        for chunk in chunks:
-            ids = self._short_cut(chunk)
-            if ids is None:
-                rest.append((chunk, len(self._ids)))
-            self._ids.append(ids)
-        # One call for all of these, a carriage return after each. A chunk with one
+        first = len(self._ids)
+        self._ids += [None] * len(chunks)
+        words, rest = [], []
+        for place, chunk in enumerate(chunks, first):
+            word = _WORD.fullmatch(chunk)
+            (words if word else rest).append((place, word or chunk))
+        self._add_words(words)
+        # One call for all of the rest, a carriage return after each. A chunk with one
         # inside, or with white space before it, goes alone.
-        plain = ["\r" not in c and c[-1:].strip() != "" for c, _ in rest]
-        joined = self._whole("".join([self._text(c) + "\r" for (c, _), p in zip(rest, plain) if p]))
+        plain = ["\r" not in c and c[-1:].strip() != "" for _, c in rest]
+        joined = self._whole("".join([self._text(c) + "\r" for (_, c), p in zip(rest, plain) if p]))
         data = joined.tobytes()
         ends = iter((np.flatnonzero(joined == self._break) * 4).tolist())
         start = 0
-        for (chunk, place), one in zip(rest, plain):
+        for (place, chunk), one in zip(rest, plain):
             if one:
                 end = next(ends)
                 self._ids[place] = data[start:end]
@@ -101,17 +104,20 @@ class ByteEncoder:
             else:
                 self._ids[place] = self._whole(self._text(chunk)).tobytes()
 
-    def _short_cut(self, chunk: str) -> bytes | None:
-        """Ids of a word of plain letters, or of a known word and the full stop or comma after it."""
-        if _LETTERS.fullmatch(chunk):
-            # One piece of the split pattern, so the model alone will do.
-            written = (" " + chunk).encode().decode("latin-1").translate(BYTE_ALPHABET)
-            return array("I", [t.id for t in self._merge(written)]).tobytes()
-        if chunk[-1:] in self._marks and chunk[-2:-1].isalpha():
-            number = self._table.number(chunk[:-1])
-            if number is not None and number < len(self._ids) and self._ids[number] is not None:
-                return self._ids[number] + self._marks[chunk[-1]]
-        return None
+    def _add_words(self, words: list[tuple[int, re.Match]]) -> None:
+        """Ids of words of plain letters with or without marks after them."""
+        known = {}
+        for _, word in words:
+            number = self._table.number(word[1]) if word[2] else None
+            known[word[1]] = known.get(word[1]) or (None if number is None else self._ids[number])
+        new = [letters for letters, ids in known.items() if ids is None]
+        if new:
+            # One text for all. Only a word's first id begins with a space.
+            ids = self._whole(" " + " ".join(new))
+            data, at = ids.tobytes(), (np.flatnonzero(self._starts[ids]) * 4).tolist()
+            known.update(zip(new, [data[a:b] for a, b in zip(at, [*at[1:], len(data)])]))
+        for place, word in words:
+            self._ids[place] = known[word[1]] + self._marks(word[2]) if word[2] else known[word[1]]
 
     @staticmethod
     def _text(chunk: str) -> str:

@@ -32,6 +32,14 @@ def test_byte_ids_equal_the_library(monkeypatch):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_marks_after_words_are_encoded_once():
+    from tokenizers import Tokenizer
+    whole, encoder = Tokenizer.from_file(BPE), token_files.ByteEncoder(BPE)
+    text = " ".join(f"{word}{marks}" for word in ("Côte", "ab", "the", "Zz") for marks in ("", "***", ".", "_-", "'s"))
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert encoder._marks.cache_info().misses == 3
+
+
 def test_token_files_read_back_in_order(spark, odd_docs, no_docs):
     from tokenizers import Tokenizer
     whole, start, expected = Tokenizer.from_file(BPE), 0, []
